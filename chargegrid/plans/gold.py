@@ -20,6 +20,8 @@ from chargegrid.functions.metrics import metric_columns, rounded_mean
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.plans.silver import vehicle_spec_pairs
 from chargegrid.sources.tables import read_bronze
+from chargegrid.plans import sqltext as _q
+from chargegrid.plans.silver import vehicle_spec_pairs_sql
 
 GOLD_ATTRIBUTES = [
     "manufacturer_name", "model_name", "drivetrain", "class", "seat",
@@ -99,8 +101,6 @@ def build_gold_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------
 
-from chargegrid.plans import sqltext as _q  # noqa: E402
-from chargegrid.plans.silver import vehicle_spec_pairs_sql  # noqa: E402
 
 _DECIMAL_SCALES = {"battery_kwh": 2, "zero_to_sixty_sec": 2}
 

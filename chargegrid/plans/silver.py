@@ -23,6 +23,7 @@ from chargegrid.operators.joins import join_dimension
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.schemas import MEASURES
 from chargegrid.sources.tables import read_bronze
+from chargegrid.plans import sqltext as _q
 
 SPEC_COLUMNS = [
     "spec_id", "vehicle_bronze_id", "source_bronze_id",
@@ -164,7 +165,6 @@ def build_silver_specs_digit_price(spark: SparkSession, data_dir: str) -> DataFr
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------
 
-from chargegrid.plans import sqltext as _q  # noqa: E402
 
 MANUFACTURER_KEYED_SQL = f"""
 SELECT min(id) AS manufacturer_id, arg_min({_q.trim_spaces('company')}, id) AS manufacturer_name,
