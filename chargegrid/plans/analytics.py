@@ -236,11 +236,11 @@ FROM {_G} WHERE price_gbp IS NOT NULL GROUP BY class
 """
 
 CHEAPEST_PER_BRAND_SQL = f"""
-SELECT manufacturer_name,
-       arg_min(model_name, (price_gbp, model_name IS NULL, model_name, range_miles IS NULL, range_miles)) AS model_name,
-       min(price_gbp) AS price_gbp,
-       arg_min(range_miles, (price_gbp, model_name IS NULL, model_name, range_miles IS NULL, range_miles)) AS range_miles
-FROM {_G} WHERE price_gbp > 0 GROUP BY manufacturer_name
+SELECT manufacturer_name, pick.m AS model_name, pick.p AS price_gbp, pick.r AS range_miles FROM (
+  SELECT manufacturer_name,
+         arg_min({{'m': model_name, 'p': price_gbp, 'r': range_miles}},
+                 (price_gbp, model_name IS NULL, model_name, range_miles IS NULL, range_miles)) AS pick
+  FROM {_G} WHERE price_gbp > 0 GROUP BY manufacturer_name)
 """
 
 DRIVETRAIN_PERFORMANCE_SQL = f"""
