@@ -32,10 +32,18 @@ def _whitespace_class() -> str:
     return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
 
 
+@lru_cache(maxsize=1)
+def _whitespace_chars() -> str:
+    """Every character Python's str.strip removes, from the Unicode database."""
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
+
+
 def strip_whitespace(c) -> Column:
-    """Remove leading and trailing Unicode whitespace (tabs, NBSP, ideographic space...)."""
-    ws = _whitespace_class()
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    """Remove leading and trailing Unicode whitespace (tabs, NBSP, ideographic space...).
+
+    A character-set trim, no regular expression: it only looks at the ends.
+    """
+    return F.btrim(_col(c), F.lit(_whitespace_chars()))
 
 
 def clean_cell(c) -> Column:
@@ -98,7 +106,7 @@ def fold(c) -> Column:
 
 
 def fold_py(value: str | None) -> str | None:
-    """Python twin of :func:`fold`, for tests and driver-side checks."""
+    """Python twin of :func:`fold`, for tests."""
     if value is None:
         return None
     dec = unicodedata.normalize("NFD", value.lower())

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.functions.metrics import metric_columns, rounded_mean
+from chargegrid.functions.metrics import rounded_mean, with_metrics
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.plans.silver import vehicle_spec_pairs
 from chargegrid.sources.tables import read_bronze
@@ -43,13 +43,8 @@ BRAND_COLUMNS = [
 
 def gold_from_pairs(pairs: DataFrame) -> DataFrame:
     """Vehicle/spec pairs to gold rows without ``ev_id`` (keeps ``manufacturer_id``)."""
-    return pairs.select(
-        F.col("bronze_id").alias("vehicle_bronze_id"),
-        "source_bronze_id",
-        "manufacturer_id",
-        *GOLD_ATTRIBUTES,
-        *metric_columns(),
-    )
+    renamed = pairs.withColumnRenamed("bronze_id", "vehicle_bronze_id")
+    return with_metrics(renamed, ["vehicle_bronze_id", "source_bronze_id", "manufacturer_id", *GOLD_ATTRIBUTES])
 
 
 def gold_rows(bronze: DataFrame, link: str = "model", price_parser: str = "default") -> DataFrame:

@@ -23,8 +23,8 @@ from chargegrid.plans.bronze import bronze_from_listing_rows
 from chargegrid.plans.gold import GOLD_ATTRIBUTES, brand_summary
 from chargegrid.plans.silver import SPEC_COLUMNS, manufacturers, vehicles
 from chargegrid.plans.views import RANKINGS, RANGE_VS_PRICE_COLUMNS, RANKING_SIZE
-from chargegrid.functions.metrics import metric_columns
-from chargegrid.operators.keys import with_dense_id
+from chargegrid.functions.metrics import with_metrics
+from chargegrid.operators.keys import with_dense_id, with_unique_id
 from chargegrid.plans.silver import measure_columns, model_key, parsed_sources
 from chargegrid.session import scratch_path
 from chargegrid.sources.tables import read_bronze, read_listing_rows
@@ -102,17 +102,17 @@ class Warehouse:
             keyed = vehicle.where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
             pairs = keyed.join(parsed_sources(bronze, price_parser), "model_key")
         specs = pairs.select(F.col("vehicle_id").alias("vehicle_bronze_id"), "source_bronze_id", *[c for c in SPEC_COLUMNS[3:]])
-        keyed_specs = with_dense_id(specs, "spec_id", ["vehicle_bronze_id", "source_bronze_id"]).select(*SPEC_COLUMNS)
+        # Laid out exactly as the bucketed table stores it, so the key costs no extra pass.
+        keyed_specs = with_unique_id(
+            specs, "spec_id", ["vehicle_bronze_id"], ["vehicle_bronze_id", "source_bronze_id"], self.buckets
+        ).select(*SPEC_COLUMNS)
         self.replace(keyed_specs, "silver", "silver_specs", bucket_by="vehicle_bronze_id")
 
     def build_gold(self) -> None:
         specs = self.table("silver", "silver_specs")
         vehicle = self.table("silver", "silver_vehicle")
-        joined = specs.join(vehicle, specs["vehicle_bronze_id"] == vehicle["vehicle_id"])
-        gold = joined.select(
-            F.col("spec_id").alias("ev_id"), "vehicle_bronze_id", "source_bronze_id",
-            *GOLD_ATTRIBUTES, *metric_columns(), "manufacturer_id",
-        )
+        joined = specs.join(vehicle, specs["vehicle_bronze_id"] == vehicle["vehicle_id"]).withColumnRenamed("spec_id", "ev_id")
+        gold = with_metrics(joined, ["ev_id", "vehicle_bronze_id", "source_bronze_id", *GOLD_ATTRIBUTES, "manufacturer_id"])
         self.replace(gold, "gold", "gold_ev_summary")
         self.replace(brand_summary(self.table("gold", "gold_ev_summary")), "gold", "gold_brand_summary")
 

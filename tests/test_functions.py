@@ -79,4 +79,4 @@ def test_prices(spark):
 )
 def test_ratio_rounds_once(spark, num, den, scale, expected):
     df = spark.createDataFrame([(num, Decimal(den))], "a long, b decimal(10,2)")
-    assert df.select(ratio(F.col("a"), F.col("b"), scale)).first()[0] == expected
+    assert df.select(ratio(F.col("a"), F.col("b"), scale, den_places=2)).first()[0] == expected
