@@ -21,6 +21,7 @@ from chargegrid.functions.parse import parse_measure, parse_seat
 from chargegrid.functions.text import fold, is_blank, trim_spaces
 from chargegrid.operators.joins import join_dimension
 from chargegrid.operators.keys import with_dense_id
+from chargegrid.operators.pairs import pair_join
 from chargegrid.schemas import MEASURES
 from chargegrid.sources.tables import read_bronze
 from chargegrid.plans import sqltext as _q
@@ -106,9 +107,10 @@ def vehicle_spec_pairs(
     """Vehicles (all their columns) paired with the parsed measures of their source rows.
 
     ``link="model"`` equi-joins vehicles and bronze rows on the model key;
-    only the key and typed measures cross the shuffle, and adaptive execution
-    splits a popular model's partition.  ``link="row"`` parses the vehicle's
-    own row in the same pass and needs no join at all.
+    only the key and typed measures cross the shuffle, the join is sized by
+    its number of pairs and a popular model is split over several tasks
+    (:func:`chargegrid.operators.pairs.pair_join`).  ``link="row"`` parses
+    the vehicle's own row in the same pass and needs no join at all.
     """
     if link == "row":
         carry = [F.col("id").alias("source_bronze_id"), *measure_columns(price_parser)]
@@ -117,7 +119,7 @@ def vehicle_spec_pairs(
         raise ValueError(f"unknown link mode {link!r}; use 'model' or 'row'")
     vehicle = vehicles(bronze, manufacturer)
     keyed = vehicle.where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
-    return keyed.join(parsed_sources(bronze, price_parser), "model_key").drop("model_key")
+    return pair_join(keyed, parsed_sources(bronze, price_parser), "model_key").drop("model_key")
 
 
 def specs_from_pairs(pairs: DataFrame, with_ids: bool = True) -> DataFrame:

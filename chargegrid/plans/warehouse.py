@@ -6,8 +6,10 @@ replaces one table at a time, each read back from storage by the next step
 (never overwriting a path the same plan reads).  Row counts are observed
 while writing, so no table is scanned twice to audit it.
 
-The specification and vehicle tables are bucketed on the vehicle key, so the
-gold join of the two largest tables runs without a shuffle.
+With ``bucketed=True`` the specification and vehicle tables are written
+bucketed on the vehicle key, so every later join of the two (the gold build
+and any downstream query) reads them without a shuffle; the write then pays
+one sort.  A refresh that joins them once is cheaper without it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from chargegrid.plans.silver import SPEC_COLUMNS, manufacturers, vehicles
 from chargegrid.plans.views import RANKINGS, RANGE_VS_PRICE_COLUMNS, RANKING_SIZE
 from chargegrid.functions.metrics import with_metrics
 from chargegrid.operators.keys import with_dense_id, with_unique_id
+from chargegrid.operators.pairs import pair_join
 from chargegrid.plans.silver import measure_columns, model_key, parsed_sources
 from chargegrid.session import scratch_path
 from chargegrid.sources.tables import read_bronze, read_listing_rows
@@ -43,11 +46,14 @@ AUDIT_TABLES = [
 class Warehouse:
     """Tables of one warehouse: ``<prefix>_<layer>.<table>`` stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "ev", buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "ev", buckets: int | None = None, bucketed: bool = False
+    ):
         self.spark = spark
         self.root = root
         self.prefix = prefix
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.bucketed = bucketed
         self.counts: dict[tuple[str, str], int] = {}
 
     def database(self, layer: str) -> str:
@@ -69,7 +75,7 @@ class Warehouse:
         path = os.path.join(self.root, layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         writer = observed.write.mode("overwrite").format("parquet").option("path", path)
-        if bucket_by:
+        if bucket_by and self.bucketed:
             writer = writer.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(self.name(layer, table))
         rows = int(obs.get["rows"])
@@ -100,13 +106,23 @@ class Warehouse:
             pairs = vehicle.join(sources, F.col("bronze_id") == F.col("source_bronze_id"))
         else:
             keyed = vehicle.where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
-            pairs = keyed.join(parsed_sources(bronze, price_parser), "model_key")
+            pairs = pair_join(keyed, parsed_sources(bronze, price_parser), "model_key")
         specs = pairs.select(F.col("vehicle_id").alias("vehicle_bronze_id"), "source_bronze_id", *[c for c in SPEC_COLUMNS[3:]])
-        # Laid out exactly as the bucketed table stores it, so the key costs no extra pass.
-        keyed_specs = with_unique_id(
-            specs, "spec_id", ["vehicle_bronze_id"], ["vehicle_bronze_id", "source_bronze_id"], self.buckets
-        ).select(*SPEC_COLUMNS)
-        self.replace(keyed_specs, "silver", "silver_specs", bucket_by="vehicle_bronze_id")
+        self.replace(self._spec_keys(specs).select(*SPEC_COLUMNS), "silver", "silver_specs", bucket_by="vehicle_bronze_id")
+
+    def _spec_keys(self, specs: DataFrame) -> DataFrame:
+        """Give each (vehicle, source) pair a unique ``spec_id``.
+
+        When every bronze id is known to be below 2^31 the two ids are packed
+        into one 64-bit key, which needs no shuffle or sort.  Otherwise the
+        pairs are laid out as the bucketed table stores them and numbered by
+        partition and position.
+        """
+        bound = self.table("bronze", "bronze_table").agg(F.max("id"), F.min("id")).first()
+        if bound[0] is not None and bound[0] < 2**31 and bound[1] >= 0:
+            packed = F.shiftleft(F.col("vehicle_bronze_id"), 31) + F.col("source_bronze_id")
+            return specs.withColumn("spec_id", packed)
+        return with_unique_id(specs, "spec_id", ["vehicle_bronze_id"], ["vehicle_bronze_id", "source_bronze_id"], self.buckets)
 
     def build_gold(self) -> None:
         specs = self.table("silver", "silver_specs")

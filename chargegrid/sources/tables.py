@@ -27,6 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than there are cores.
+
+    A table stored as one small file (one row group) scans as a single task,
+    and every narrow step after it (cell cleaning, parsing, key folding)
+    would then use one core.  Hash-partitioning on the table's key spreads
+    the rows deterministically; a large table already scans in many splits
+    and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored page fetches: ``(page_id, url, fetched_at, http_status, html)``."""
     return read_table(spark, data_dir, LISTING_PAGES)
@@ -34,12 +49,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged listing rows: ``source_file, line_no, scraped_at`` and sixteen strings."""
-    return read_table(spark, data_dir, LISTING_ROWS)
+    return spread(read_table(spark, data_dir, LISTING_ROWS), "source_file", "line_no")
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze layer: ``id`` and the sixteen listing strings."""
-    return read_table(spark, data_dir, BRONZE_LISTINGS)
+    return spread(read_table(spark, data_dir, BRONZE_LISTINGS), "id")
 
 
 def read_html_files(spark: SparkSession, path: str) -> DataFrame:
