@@ -58,11 +58,11 @@ def parse_seat(c, strict: bool = False) -> Column:
     return F.when(c.rlike(_PLAIN_NUMBER), _to(number, "int", strict))
 
 
-def parse_measure(c, kind, price_parser: str = "default") -> Column:
+def parse_measure(c, kind, price_parser: str = "default", strict: bool = False) -> Column:
     """Dispatch on a measure kind: "int", "price" or a (precision, scale) pair."""
     if kind == "int":
-        return parse_int_measure(c)
+        return parse_int_measure(c, strict)
     if kind == "price":
-        return parse_price_digits(c) if price_parser == "digits" else parse_price(c)
+        return parse_price_digits(c, strict) if price_parser == "digits" else parse_price(c, strict)
     precision, scale = kind
-    return parse_decimal_measure(c, precision, scale)
+    return parse_decimal_measure(c, precision, scale, strict)

@@ -23,6 +23,22 @@ def scrape_pages_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_cards(read_pages(spark, data_dir))
 
 
+def scrape_to_staging_file(pages: DataFrame, path: str) -> DataFrame:
+    """Extract every card and write the staging CSV at ``path``; returns the failing cards.
+
+    Cards are extracted once (persisted), the run stops before writing when
+    no card is found, and failing cards are returned for reporting while the
+    rest are written.
+    """
+    from chargegrid.sources.staging import write_staging_csv
+
+    cards = extract_cards(pages).persist()
+    kept = cards.where(F.col("has_anchor") & F.col("error").isNull())
+    require_rows(kept, "stored listing pages")
+    write_staging_csv(kept, path)
+    return cards.where(F.col("error").isNotNull()).select("page_id", "item_pos", "error")
+
+
 def bronze_from_pages(pages: DataFrame, with_ids: bool = True) -> DataFrame:
     """Cards straight to bronze, skipping the CSV hop, with the same cell cleaning."""
     cleaned = clean_cells(listing_cards(pages), LISTING_COLUMNS)

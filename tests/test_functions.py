@@ -80,3 +80,12 @@ def test_prices(spark):
 def test_ratio_rounds_once(spark, num, den, scale, expected):
     df = spark.createDataFrame([(num, Decimal(den))], "a long, b decimal(10,2)")
     assert df.select(ratio(F.col("a"), F.col("b"), scale, den_places=2)).first()[0] == expected
+
+
+def test_strict_parsing_raises_on_overflow(spark):
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame([("99999999999 mi",)], "v string")
+    assert df.select(parse_int_measure("v")).first()[0] is None
+    with pytest.raises(PySparkException):
+        df.select(parse_int_measure("v", strict=True)).collect()
