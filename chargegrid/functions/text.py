@@ -6,7 +6,6 @@ codegen on the executors; nothing here calls back into Python per row.
 
 from __future__ import annotations
 
-import re
 import sys
 import unicodedata
 from functools import lru_cache
@@ -121,4 +120,3 @@ def clean_py(value: str | None) -> str | None:
     return s or None
 
 
-_SPACE_RUN = re.compile(r"\s+")

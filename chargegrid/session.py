@@ -62,10 +62,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Steps that run Python on executors (page parsing) import the package
-    there.  The package is zipped on the driver and added with
-    ``addPyFile``, which Spark distributes to every executor, so no
-    installation on the cluster is needed.
+    there.  The package is zipped in memory, written to the shared
+    checkpoint folder and added with ``addPyFile``, which distributes it to
+    every executor, so no installation on the cluster is needed.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -73,13 +74,18 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="chargegrid-pyfiles-")
-    archive = os.path.join(folder, "chargegrid.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(archive)
+    target = os.path.join(scratch_path(spark, "pyfiles"), "chargegrid.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)

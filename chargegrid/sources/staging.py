@@ -46,14 +46,17 @@ def read_staging_csv(spark: SparkSession, path: str, with_lineage: bool = True)
     )
     if not with_lineage:
         return require_columns(raw, LISTING_COLUMNS)
+    position = F.monotonically_increasing_id()
     meta = raw.select(
         "*",
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        position.alias("_pos"),
     )
-    checked = require_columns(meta, LISTING_COLUMNS, keep=["source_file"])
-    # CSV splits follow rows, so a per-file row number needs the file's rows
-    # together; staged files are one scrape run each and stay small.
-    from pyspark.sql import Window
-
-    pos = F.row_number().over(Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id()))
-    return checked.select("source_file", pos.cast("long").alias("line_no"), *LISTING_COLUMNS)
+    checked = require_columns(meta, LISTING_COLUMNS, keep=["source_file", "_path", "_pos"])
+    # With multiLine a file is never split, and a task reads its files one
+    # after another, so a row's line number is its position minus the first
+    # position of its file.  The per-file starts are one row per file.
+    starts = checked.groupBy("_path").agg(F.min("_pos").alias("_start"))
+    numbered = checked.join(F.broadcast(starts), "_path")
+    return numbered.select("source_file", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), *LISTING_COLUMNS)
