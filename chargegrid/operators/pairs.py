@@ -16,6 +16,7 @@ Every pair is still produced exactly once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +31,21 @@ def pair_join(
     """Inner join on ``key`` (NULL keys never match), balanced by output size."""
     left = left.where(F.col(key).isNotNull())
     right = right.where(F.col(key).isNotNull())
+    # One row per key on each side (map-side combined); kept for the two
+    # small questions asked of it below.
     per_key = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl")).join(
         right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = F.col("_nl") * F.col("_nr")
-    stats = per_key.agg(F.sum(pairs).alias("total")).first()
+    stats = per_key.agg(F.sum(pairs).alias("total"), F.count_if(pairs > target_rows).alias("hot")).first()
     total = int(stats["total"] or 0)
     spark = left.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // target_rows))
+    if stats["hot"] == 0:
+        # No key is large enough to need slicing: a plain join sized by output.
+        l = left.repartition(partitions, key)
+        r = right.repartition(partitions, key)
+        return l.join(r, key)
     hot = per_key.where(pairs > target_rows).select(
         key, F.ceil(pairs / F.lit(target_rows)).cast("int").alias("_slices")
     )
