@@ -64,3 +64,18 @@ def test_staging_csv_binds_by_header(spark):
     row = read_staging_csv(spark, folder).first()
     assert row.company == "v_company" and row.price_range == "v_price_range"
     assert row.source_file == "a.csv" and row.line_no == 1
+
+
+def test_html_files_as_pages(spark):
+    from chargegrid.operators.extract import listing_cards
+    from chargegrid.sources.tables import read_html_files
+
+    folder = tempfile.mkdtemp(prefix="pages-")
+    # Two made-up stored pages with one card each.
+    for i, maker in enumerate(["Acme", "Bolt"]):
+        with open(os.path.join(folder, f"p{i}.html"), "w", encoding="utf-8") as fh:
+            fh.write(f'<div class="list-item"><a class="title"><span>{maker}</span><span class="model">M{i}</span></a></div>')
+    pages = read_html_files(spark, folder)
+    assert sorted(r.page_id for r in pages.collect()) == [1, 2]
+    cards = listing_cards(pages).collect()
+    assert sorted((r.company, r.model) for r in cards) == [("Acme", "M0"), ("Bolt", "M1")]
