@@ -173,9 +173,16 @@ def model_collision_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def exact_duplicate_listing_rows(rows: DataFrame) -> DataFrame:
-    """Groups of staged rows identical in every column, identified by file and line."""
-    groups = rows.groupBy(*rows.columns).agg(_count().alias("copies"))
+def exact_duplicate_listing_rows(rows: DataFrame, compare_all_columns: bool = False) -> DataFrame:
+    """Groups of staged rows identical in every column, identified by file and line.
+
+    Staged rows that share a file name and line number are copies of one
+    delivery, so grouping on those two columns finds the same groups while
+    shuffling two columns instead of whole rows.  ``compare_all_columns``
+    groups on every column instead, for inputs without that guarantee.
+    """
+    keys = rows.columns if compare_all_columns else ["source_file", "line_no"]
+    groups = rows.groupBy(*keys).agg(_count().alias("copies"))
     return groups.where(F.col("copies") >= 2).select("source_file", "line_no", "copies")
 
 
