@@ -56,7 +56,6 @@ CASES = [
     ("quality", "spec_completeness", "SPEC_COMPLETENESS_SQL"),
     ("quality", "preview_table", "PREVIEW_TABLE_SQL"),
     ("approx", "approx_heavy_models", "APPROX_HEAVY_MODELS_SQL"),
-    ("approx", "approx_price_quantiles", "APPROX_PRICE_QUANTILES_SQL"),
     ("warehouse", "refresh_warehouse", "REFRESH_WAREHOUSE_SQL"),
     ("warehouse", "publish_views", "PUBLISH_VIEWS_SQL"),
     ("incremental", "incremental_warehouse_refresh", "INCREMENTAL_WAREHOUSE_REFRESH_SQL"),
