@@ -21,12 +21,15 @@ _WIDE = "decimal(22,12)"
 
 
 def _scaled(c: Column, places: int) -> Column:
-    """A non-negative value with ``places`` decimal places as an exact whole number."""
+    """A non-negative decimal with ``places`` decimal places as an exact whole number.
+
+    The value times 10^places is within far less than 0.5 of a whole number
+    as a double, so adding 0.5 and flooring recovers it exactly; this avoids
+    ``round``, which Spark evaluates with arbitrary-precision arithmetic.
+    """
     if not places:
         return c.cast("long")
-    # Values carry at most ``places`` decimals, so the double is within far
-    # less than 0.5 of the whole number and rounding recovers it exactly.
-    return F.round(c.cast("double") * (10**places)).cast("long")
+    return F.floor(c.cast("double") * (10**places) + 0.5).cast("long")
 
 
 def ratio_of_units(n: Column, d: Column, scale: int, precision: int = 10) -> Column:
