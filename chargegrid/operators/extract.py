@@ -39,7 +39,7 @@ PAGE_COUNT_SCHEMA = T.StructType(
 )
 
 
-def _card_batches(batches):
+def _card_batches(batches, with_pairs: bool = True):
     import pyarrow as pa
 
     from chargegrid.operators.html_cards import cards
@@ -56,7 +56,7 @@ def _card_batches(batches):
                 cols["has_anchor"].append(fields is not None)
                 for c in LISTING_COLUMNS:
                     cols[c].append(fields.get(c) if fields else None)
-                cols["specs"].append([{"label": lab, "value": val} for lab, val in pairs])
+                cols["specs"].append([{"label": lab, "value": val} for lab, val in pairs] if with_pairs else None)
                 cols["error"].append(error)
         yield pa.RecordBatch.from_pydict(cols, schema=_arrow_schema())
 
@@ -112,26 +112,30 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, "page_id")
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
+def extract_cards(pages: DataFrame, with_pairs: bool = True) -> DataFrame:
     """Every card of every page with a body: fields, spec pairs, anchor flag and error.
 
     Filters on the page table (status, id ranges) should be applied before
-    this call: they cannot be pushed through the Python step.
+    this call: they cannot be pushed through the Python step.  With
+    ``with_pairs=False`` the ``specs`` column is NULL, which saves building
+    the pair lists when only the listing columns are wanted.
     """
     ship_package(pages.sparkSession)
     bodies = _spread(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
-    return bodies.mapInArrow(_card_batches, CARD_SCHEMA)
+    if with_pairs:
+        return bodies.mapInArrow(_card_batches, CARD_SCHEMA)
+    return bodies.mapInArrow(lambda it: _card_batches(it, with_pairs=False), CARD_SCHEMA)
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """Cards kept by extraction (have an anchor, no error): page_id, item_pos and 16 columns."""
-    cards = extract_cards(pages)
+    cards = extract_cards(pages, with_pairs=False)
     return cards.where(F.col("has_anchor") & F.col("error").isNull()).select("page_id", "item_pos", *LISTING_COLUMNS)
 
 
 def card_errors(pages: DataFrame) -> DataFrame:
     """Cards whose extraction raised: page_id, item_pos and the error message."""
-    return extract_cards(pages).where(F.col("error").isNotNull()).select("page_id", "item_pos", "error")
+    return extract_cards(pages, with_pairs=False).where(F.col("error").isNotNull()).select("page_id", "item_pos", "error")
 
 
 def page_card_counts(pages: DataFrame) -> DataFrame:
