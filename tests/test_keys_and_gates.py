@@ -79,3 +79,21 @@ def test_html_files_as_pages(spark):
     assert sorted(r.page_id for r in pages.collect()) == [1, 2]
     cards = listing_cards(pages).collect()
     assert sorted((r.company, r.model) for r in cards) == [("Acme", "M0"), ("Bolt", "M1")]
+
+
+def test_scrape_fails_before_writing_when_no_card(spark):
+    from chargegrid.plans.pages import scrape_to_staging_file
+    from chargegrid.schemas import PAGES_SCHEMA
+
+    # Made-up fetches: an article page, a failed fetch and an empty body; none holds a card.
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    pages = spark.createDataFrame(
+        [(1, "https://example.test/a", t, 200, "<p>news</p>"), (2, "https://example.test/b", t, 503, None), (3, "https://example.test/c", t, 200, "")],
+        PAGES_SCHEMA,
+    )
+    target = os.path.join(tempfile.mkdtemp(prefix="staging-none-"), "out")
+    with pytest.raises(EmptyInputError):
+        scrape_to_staging_file(pages, target)
+    assert not os.path.exists(target)
