@@ -1,10 +1,10 @@
-"""Connected components on DataFrames: iterative minimum-label propagation.
+"""Connected components on DataFrames by alternating star contraction.
 
-Every vertex starts with its own label; each round, every edge offers each
-end the other end's label and a vertex keeps the least label seen.  The
-rounds stop when no label changes (at most the graph's diameter).  Each
-round's labels are checkpointed to the shared checkpoint folder, so lineage
-stays one round deep and a lost executor recomputes one round at most.
+Every round hangs each vertex's neighbours under the least vertex around it,
+first the larger neighbours, then the smaller ones.  Paths shrink like under
+pointer jumping, so a long chain needs a few rounds rather than one per link,
+and the loop runs until nothing changes.  Each round's edges are written to the
+shared checkpoint folder, so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.session import checkpoint_dir
+from chargegrid.session import stored
 
 
 def star_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
@@ -27,27 +27,59 @@ def star_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Move every vertex's larger neighbours under the least vertex next to it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .distinct()
+    )
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Move every vertex and its smaller neighbours under the least of them.
+
+    ``edges`` point from the larger vertex to the smaller one.
+    """
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = edges.join(least, "src").where(F.col("dst") != F.col("least"))
+    return (
+        moved.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .unionByName(least.withColumnRenamed("least", "dst"))
+        .distinct()
+    )
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``(vertex, root)`` for every vertex that has an edge; ``root`` is its component's least vertex.
+
+    ``edges`` has ``src`` and ``dst`` and is read as undirected; self-links
+    and links to NULL say nothing and are left out.
+    """
+    oriented = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    current = stored(oriented.distinct(), "components")
+    mark = None
+    while True:
+        seen = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if seen == mark or not seen[0]:
+            return current.select(F.col("src").alias("vertex"), F.col("dst").alias("root"))
+        mark = seen
+        current = stored(_hang_smaller(_hang_larger(current)), "components")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(vertex, component)``: component is the least ``label`` in the vertex's component.
 
     ``vertices`` has columns ``vertex`` and ``label`` (comparable values);
     ``edges`` has ``src`` and ``dst`` vertex columns and is read as undirected.
     """
-    checkpoint_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = vertices.select("vertex", F.col("label").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "component"
-        )
-        merged = labels.unionByName(offers).groupBy("vertex").agg(F.min("component").alias("component"))
-        merged = merged.checkpoint(eager=True)
-        changed = merged.join(labels.withColumnRenamed("component", "old"), "vertex").where(
-            F.col("component") < F.col("old")
-        )
-        done = changed.isEmpty()
-        labels = merged
-        if done:
-            break
-    return labels
+    placed = vertices.join(component_roots(edges), "vertex", "left").select(
+        "vertex", "label", F.coalesce("root", "vertex").alias("root")
+    )
+    least = placed.groupBy("root").agg(F.min("label").alias("component"))
+    return placed.join(least, "root").select("vertex", "component")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on: adaptive execution re-plans joins from
 # runtime sizes and splits skewed partitions; UTC keeps dates stable.
@@ -49,10 +50,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for a job's intermediate tables."""
-    base = checkpoint_dir(spark)
-    import uuid
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts lineage: later steps read the files, so a lost executor repeats
+    nothing upstream and non-deterministic steps keep their first outcome.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

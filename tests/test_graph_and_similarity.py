@@ -33,6 +33,17 @@ def _union_find(items, linked):
     return list(groups.values())
 
 
+def test_long_chain_of_components_needs_few_rounds(spark, monkeypatch):
+    from chargegrid.operators import graph
+
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, name, keep=graph.stored: rounds.append(name) or keep(df, name))
+    order = [(i * 7919) % 300 for i in range(300)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    assert {r.root for r in graph.component_roots(edges).collect()} == {0}
+    assert len(rounds) < 15
+
+
 def test_connected_components_chain(spark):
     verts = spark.createDataFrame([(v, v) for v in "abcdefg"], "vertex string, label string")
     edges = spark.createDataFrame([("g", "f"), ("f", "e"), ("e", "d"), ("b", "c")], "src string, dst string")
