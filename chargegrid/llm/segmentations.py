@@ -31,7 +31,7 @@ from chargegrid.sources.tables import read_table
 
 WORDS = re.compile(r" *[^ \n]+|\n| +")
 MODEL = "piece_bpe_32k.model"
-CHUNK_CHARS = 400_000
+CHUNK_CHARS = 1_000_000
 SLOTS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -52,9 +52,13 @@ class Vocabulary:
         self.weights = 1.0 / (np.arange(len(texts)) + 10.0)
         self.weights /= self.weights.sum()
         self.least = float(self.weights.min())
-        names = np.array([_name(t) for t in texts], np.uint64)
-        slots = (names >> np.uint64(44)).astype(np.int64)
-        # Pieces that share a slot of the table are spread over as many layers.
+        # Every beginning of a piece is known by name, so a search stops where no piece goes on.
+        begins = {t[:n]: -1 for t in texts for n in range(1, len(t) + 1)}
+        begins.update({t: i for i, t in enumerate(texts)})
+        self.ends_piece = np.array([*begins.values(), -1], np.int32)
+        self.names = np.array([*map(_name, begins), 0], np.uint64)
+        # Names that share a slot of the table are spread over as many layers.
+        slots = _slot(self.names[:-1])
         order, self.layers = np.argsort(slots, kind="stable"), []
         while len(order):
             own = slots[order]
@@ -64,22 +68,29 @@ class Vocabulary:
             layer[own[first]] = order[first]
             self.layers.append(layer)
             order = order[~first]
-        self.names = np.append(names, np.uint64(0))
 
     def find(self, names: np.ndarray) -> np.ndarray:
-        """The piece (counted from the first) of each name, or -1."""
-        slot, found = (names >> np.uint64(44)).astype(np.int64), np.full(len(names), -1, np.int32)
-        for layer in self.layers:
-            guess = layer[slot]
-            found = np.where(self.names[guess] == names, guess, found)
+        """The number of the known beginning with each name, or -1."""
+        slot = _slot(names)
+        found = self.layers[0][slot]
+        wrong = np.flatnonzero((found >= 0) & (self.names[found] != names))
+        found[wrong] = -1
+        for layer in self.layers[1:]:
+            guess = layer[slot[wrong]]
+            right = self.names[guess] == names[wrong]
+            found[wrong[right]] = guess[right]
         return found
 
 
+def _slot(names: np.ndarray) -> np.ndarray:
+    return ((names * _STEP) >> np.uint64(44)).astype(np.int64)
+
+
 def _name(text: str) -> int:
     value = 0
     for c in text:
         value = (value * int(_BASE) + ord(c)) % 2**64
-    return int(mix(np.array([value], np.uint64))[0])
+    return value
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -117,13 +128,23 @@ class Lattice:
         self.end = self.start + sizes
         n, width = len(codes), vocabulary.longest
         padded = np.append(codes, np.zeros(width, np.uint64))
-        self.piece = np.full((n, width), -1, np.int32)
-        name = np.zeros(n, np.uint64)
+        self.piece, weight = np.full((n, width), -1, np.int32), np.zeros((n, width))
+        place = np.flatnonzero(codes)
+        name = np.zeros(len(place), np.uint64)
         for i in range(width):
-            name = name * _BASE + padded[i : i + n]
-            self.piece[:, i] = vocabulary.find(mix(name))
-        weight = np.where(self.piece >= 0, vocabulary.weights[self.piece], 0.0)
-        self.piece = np.where(self.piece >= 0, self.piece + vocabulary.first_piece, -1)
+            name = name * _BASE + padded[place + i]
+            found = vocabulary.find(name)
+            going = np.flatnonzero(found >= 0)
+            place, name = place[going], name[going]
+            piece = vocabulary.ends_piece[found[going]]
+            whole = np.flatnonzero(piece >= 0)
+            self.piece[place[whole], i] = piece[whole] + vocabulary.first_piece
+            weight[place[whole], i] = vocabulary.weights[piece[whole]]
+            if not len(place):
+                # No piece in these texts is longer, so the tables need no further columns.
+                width = i + 1
+                self.piece, weight = self.piece[:, :width].copy(), weight[:, :width].copy()
+                break
         bare = (self.piece[:, 0] < 0) & (codes > 0)
         length = 1 + (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
         weight[bare, 0] = vocabulary.least ** length[bare]
@@ -136,16 +157,12 @@ class Lattice:
         ahead = np.arange(1, width + 1)
         for distance, count in enumerate(left.tolist(), 1):
             place = self.end[by_size[:count]] - distance
-            weight[place] *= total[place[:, None] + ahead]
-            total[place] = weight[place].sum(1)
+            upto = np.cumsum(weight[place] * total[place[:, None] + ahead], 1)
+            total[place] = upto[:, -1]
+            weight[place] = upto / upto[:, -1:]
             if distance % 16 == 0 and distance >= width:
                 total[place[:, None] + np.arange(width)] /= total[place][:, None]
-        self.upto = np.cumsum(weight, 1)
-        self.upto /= np.maximum(self.upto[:, -1:], 1e-300)
-
-    def chance(self, place: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """The chance of the piece with ``size + 1`` characters at each place."""
-        return self.upto[place, size] - np.where(size > 0, self.upto[place, size - 1], 0.0)
+        self.upto = weight
 
 
 def _uniform(key: np.ndarray, number) -> np.ndarray:
@@ -156,11 +173,18 @@ def _uniform(key: np.ndarray, number) -> np.ndarray:
 
 @dataclass
 class Path:
-    """A segmentation: for each piece its place in the lattice, its size and its word's number."""
+    """A segmentation: for each piece its place in the lattice, its size, its word's number and its log-chance."""
 
     place: np.ndarray
     size: np.ndarray
     word: np.ndarray
+    chance: np.ndarray
+
+    def part(self, own: slice) -> Path:
+        return Path(self.place[own], self.size[own], self.word[own], self.chance[own])
+
+    def __add__(self, other: Path) -> Path:
+        return Path(*(np.concatenate(x) for x in zip(vars(self).values(), vars(other).values())))
 
 
 def _walk(lattice: Lattice, words: np.ndarray, keys: np.ndarray) -> tuple[Path, np.ndarray]:
@@ -169,55 +193,66 @@ def _walk(lattice: Lattice, words: np.ndarray, keys: np.ndarray) -> tuple[Path,
     end, steps, counts = lattice.end[words], [], np.zeros(len(words), np.int64)
     while len(active):
         drawn = _uniform(keys[active], len(steps))
-        size = np.minimum((lattice.upto[place] < drawn[:, None]).sum(1), lattice.upto.shape[1] - 1)
-        steps.append((active, place, size))
+        upto = lattice.upto[place]
+        size = np.minimum((upto < drawn[:, None]).sum(1), upto.shape[1] - 1)
+        row = np.arange(len(size))
+        chance = upto[row, size] - np.where(size > 0, upto[row, size - 1], 0.0)
+        steps.append((active, place, size, np.log(chance)))
         counts[active] += 1
         place = place + size + 1
         going = place < end[active]
         active, place = active[going], place[going]
     at = np.concatenate([[0], np.cumsum(counts)])
-    path = Path(*(np.zeros(at[-1], np.int64) for _ in range(3)))
-    for number, (who, where, size) in enumerate(steps):
+    path = Path(*(np.zeros(at[-1], kind) for kind in (int, int, int, float)))
+    for number, (who, where, size, chance) in enumerate(steps):
         target = at[who] + number
-        path.place[target], path.size[target], path.word[target] = where, size, who
+        path.place[target], path.size[target], path.word[target], path.chance[target] = where, size, who, chance
     return path, at
 
 
 def _turn(lattice: Lattice, path: Path, step: int, taken: set[int], end: int, key: np.ndarray) -> Path:
     """Part from ``path`` at ``step`` with a piece that is not ``taken``, and finish that word freely."""
-    place, places, sizes = int(path.place[step]), [], []
+    place, places, sizes, logs = int(path.place[step]), [], [], []
     while place < end:
-        chances = np.diff(lattice.upto[place], prepend=0.0)
+        upto = lattice.upto[place]
+        chances = upto.copy()
+        chances[1:] -= upto[:-1]
         if not places:
-            chances[list(taken)] = 0.0
-        upto = np.cumsum(chances)
+            upto = np.cumsum([0.0 if n in taken else c for n, c in enumerate(chances.tolist())])
         size = int(np.searchsorted(upto, _uniform(key, 7919 + len(places))[0] * upto[-1]))
         places.append(place)
         sizes.append(size)
+        logs.append(np.log(chances[size]))
         place += size + 1
-    return Path(np.array(places), np.array(sizes), np.full(len(places), path.word[step]))
+    return Path(np.array(places), np.array(sizes), np.full(len(places), path.word[step]), np.array(logs))
 
 
-def _distinct(lattice: Lattice, samples: list[tuple[Path, np.ndarray]], ends: np.ndarray, key: int, k: int) -> list[tuple]:
+def _distinct(lattice: Lattice, samples: list[tuple[Path, np.ndarray]], ends: np.ndarray, first: int, key: int, k: int) -> list[tuple]:
     """The ``k`` segmentations of one text with the largest perturbed log-probabilities.
 
-    ``samples`` are free samples of all its words.  Gives (path, log-probability, inclusion
+    ``samples`` are free samples of all its words, which are numbered from ``first``.  Gives (path, log-probability, inclusion
     chance) in falling order of the perturbed value; fewer than ``k`` if there are no more.
     """
     key = np.array([key], np.uint64)
     found, queue, path = [], [], samples[0][0]
     best, begin, taken = float(-np.log(-np.log(_uniform(key, 1)[0]))), 0, set()
     while True:
-        chance = np.log(np.maximum(lattice.chance(path.place, path.size), 1e-300))
-        before = np.cumsum(chance) - chance
-        found.append((path, float(chance.sum()), best))
-        # What is left of this region: part from the path at some piece after its own turn.
-        rest = -np.expm1(np.minimum(chance[begin:], 0.0))
+        found.append((path, float(path.chance.sum())))
+        # What is left of this region: part from the path at some piece after its own turn.  Once the
+        # path itself has a chance below e**-50, the places after it hold nothing that noise could lift.
+        reached = float(path.chance[:begin].sum())
+        before = reached + np.concatenate([[0.0], np.cumsum(path.chance[begin:][:256])])
+        while before[-1] > reached - 50 and begin + len(before) - 1 < len(path.chance):
+            step = begin + len(before) - 1
+            before = np.concatenate([before, before[-1] + np.cumsum(path.chance[step : step + len(before)])])
+        before = before[:-1][before[:-1] > reached - 50]
+        rest = -np.expm1(np.minimum(path.chance[begin : begin + len(before)], 0.0))
         if len(rest) and taken:
-            rest[0] -= sum(lattice.chance(np.array([path.place[begin]] * len(taken)), np.array(sorted(taken))))
+            upto = lattice.upto[path.place[begin]]
+            rest[0] -= sum(float(upto[n] - (upto[n - 1] if n else 0.0)) for n in taken)
         open_ = np.flatnonzero(rest > 1e-12)
         if len(open_):
-            mass = before[begin:][open_] + np.log(rest[open_])
+            mass = before[open_] + np.log(rest[open_])
             noise = -np.log(-np.log(_uniform(mix(key + np.uint64(len(found))), open_ + 11)))
             value = -np.logaddexp(-best, -(mass + noise))
             for i in np.argsort(-value)[:k]:
@@ -227,15 +262,12 @@ def _distinct(lattice: Lattice, samples: list[tuple[Path, np.ndarray]], ends: np
         if len(found) == k or not queue:
             break
         value, _, begin, origin, taken = heapq.heappop(queue)
-        best, word = -value, int(origin.word[begin])
+        best, word = -value, int(origin.word[begin]) - first
         turn = _turn(lattice, origin, begin, taken, int(ends[word]), mix(key + np.uint64(len(found) * 104729)))
         free, at = samples[len(found)]
-        path = Path(*(
-            np.concatenate([getattr(origin, f)[:begin], getattr(turn, f), getattr(free, f)[at[word + 1] :]])
-            for f in ("place", "size", "word")
-        ))
+        path = origin.part(slice(begin)) + turn + free.part(slice(at[word + 1], None))
     bound = -queue[0][0] if queue else -np.inf
-    return [(p, lp, float(-np.expm1(-np.exp(min(lp - bound, 50.0))))) for p, lp, _ in found]
+    return [(p, lp, float(-np.expm1(-np.exp(min(lp - bound, 50.0))))) for p, lp in found]
 
 
 def _ids(lattice: Lattice, path: Path, vocabulary: Vocabulary) -> np.ndarray:
@@ -265,9 +297,8 @@ def segment(texts: list[str], keys: list[int], vocabulary: Vocabulary, k: int) -
         a, b = at[i], at[i + 1]
         free = []
         for path, starts in samples:
-            own = slice(starts[a], starts[b])
-            free.append((Path(path.place[own], path.size[own], path.word[own] - a), starts[a : b + 1] - starts[a]))
-        found = _distinct(lattice, free, lattice.end[words[a:b]], seed, k)
+            free.append((path.part(slice(starts[a], starts[b])), starts[a : b + 1] - starts[a]))
+        found = _distinct(lattice, free, lattice.end[words[a:b]], a, seed, k)
         out.append([(_ids(lattice, path, vocabulary), log_prob, score) for path, log_prob, score in found])
     return out
 
