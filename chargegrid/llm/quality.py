@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.llm.words import mix, text_bytes, window_hashes, word_hashes
@@ -181,6 +181,16 @@ def train(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
     return fit(values, found["label"].to_numpy().astype(float))
 
 
+def scored_by(model: Model, text: Column) -> Column:
+    """The score of a text column as a column."""
+
+    @F.arrow_udf("double")
+    def score_of(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(measures(texts)), pa.float64())
+
+    return score_of(text)
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, score)`` for every document; higher means that label 1 is likelier.
 
@@ -188,15 +198,13 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     scored one by one: repeated rows get equal scores, and other columns are not read.
     """
     ship_package(docs.sparkSession)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), scored_by(model, F.col(text_col)).alias("score"))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(model.score(measures(batch.column("text"))), pa.float64())], ["doc_id", "score"]
-            )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(scored, "doc_id long, score double")
+def only_good(docs: DataFrame, model: Model, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose score is at least ``least``, with all their columns."""
+    ship_package(docs.sparkSession)
+    return docs.where(scored_by(model, F.col(text_col)) >= least)
 
 
 def held_out(id_col: str = "doc_id"):
