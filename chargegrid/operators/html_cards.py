@@ -1,17 +1,17 @@
-"""Listing-card extraction from one HTML page (the per-row helper of extraction).
+"""Listing-card extraction from one HTML page (the per-page helper of extraction).
 
-A small tolerant tree builder on the standard library's ``html.parser``:
-void elements close at once, an end tag closes the nearest open element of
-its name (stray end tags are ignored), entities are decoded, and comments
-and script/style bodies are never text or markup.  On that tree a handful of
-selectors pick each ``div.list-item`` card's fields.
+The page is read once, tag by tag, without building a tree.  Every ``div.list-item``
+that is open is a card, and an opening element files itself with the card under the
+field it belongs to.  Text goes to the elements that asked for it.  When the card
+closes, its fields are read off what was filed.
 
-This module is plain Python on purpose: it runs inside Spark tasks (see
-:mod:`chargegrid.operators.extract`), one page at a time.
+An element's depth is the number of elements open around it.  So whatever was opened at
+the same depth or deeper is closed, and "inside" is a comparison of two numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 from chargegrid.schemas import LISTING_COLUMNS, SPEC_LABEL_COLUMNS
@@ -20,192 +20,187 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr "
     "basefont bgsound command frame image isindex keygen menuitem nextid spacer".split()
 )
-RAW_TEXT_ELEMENTS = frozenset({"script", "style", "template"})
-
-
-class Node:
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
-
-    def __init__(self, tag: str, attrs: dict, parent: Node | None):
-        self.tag = tag
-        self.attrs = attrs
-        self.classes = (attrs.get("class") or "").split()
-        self.children: list = []
-        self.parent = parent
-
-    # -- traversal -----------------------------------------------------------
-    def descendants(self):
-        """Element descendants in document order (not including self)."""
-        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
-
-    def find(self, pred):
-        for node in self.descendants():
-            if pred(node):
-                return node
-        return None
-
-    def has_class(self, name: str) -> bool:
-        return name in self.classes
-
-    def text(self) -> str:
-        """Descendant text pieces, each stripped, joined without a separator."""
-        out = []
-        stack = list(reversed(self.children))
-        while stack:
-            item = stack.pop()
-            if isinstance(item, Node):
-                if item.tag not in RAW_TEXT_ELEMENTS:
-                    stack.extend(reversed(item.children))
-            else:
-                piece = item.strip()
-                if piece:
-                    out.append(piece)
-        return "".join(out)
-
-
-class _TreeBuilder(HTMLParser):
+SILENT_ELEMENTS = frozenset({"script", "style", "template"})
+
+Text = list[str]
+
+
+def _first_filled(texts: list[Text]) -> str:
+    return next(("".join(t) for t in texts if t), "")
+
+
+class Card:
+    """What the elements of one card have filed so far."""
+
+    def __init__(self, depth: int):
+        self.depth = depth
+        self.anchors: list[dict] = []
+        self.blocks: list[dict] = []
+        self.firsts: dict[str, Text] = {}
+        self.drivetrain: str | None = None
+        self.segment_tip = ""
+        self.scopes: dict[str, int | None] = {}
+        self.error: str | None = None
+
+    def _inside_first(self, name: str, depth: int, opens: bool) -> bool:
+        """Whether an element lies in the card's first ``name`` element; notes where that opens and ends."""
+        if name not in self.scopes:
+            if opens:
+                self.scopes[name] = depth
+            return False
+        start = self.scopes[name]
+        if start is not None and depth <= start:
+            self.scopes[name] = start = None
+        return start is not None
+
+    def file(self, tag: str, classes: list[str], tip: str | None, depth: int, text: Callable[[], Text]) -> None:
+        shown = tag == "span" and "hidden" not in classes
+        for anchor in self.anchors:
+            if anchor["ended"] or depth <= anchor["depth"]:
+                anchor["ended"] = True
+            elif tag == "span" and "model" in classes:
+                anchor["model"].append(text())
+            elif shown:
+                anchor["names"].append(text())
+        if tag == "a":
+            self.anchors.append({"depth": depth, "ended": False, "title": "title" in classes, "names": [], "model": []})
+
+        if self._inside_first("icons-row-1", depth, "icons-row-1" in classes) and self.drivetrain is None:
+            self.drivetrain = tip
+        if tip is not None and "Market Segment" in tip and "segment" not in self.firsts:
+            self.firsts["segment"], self.segment_tip = text(), tip
+        if "tooltip-wrapper" in classes:
+            self.firsts.setdefault("seat", text())
+        if tag == "div" and "price_buy" in classes:
+            self.firsts.setdefault("price", text())
+
+        if self._inside_first("specs", depth, tag == "div" and "specs" in classes):
+            if depth == self.scopes["specs"] + 1:
+                self.blocks.append({"label": None, "values": []})
+            elif tag == "span" and "label" in classes and self.blocks[-1]["label"] is None:
+                self.blocks[-1]["label"] = text()
+            elif shown:
+                self.blocks[-1]["values"].append(text())
+
+    def pairs(self) -> list[tuple[str, str]]:
+        """(label, value) of every specification that has a label."""
+        return [("".join(b["label"]), _first_filled(b["values"])) for b in self.blocks if b["label"] is not None]
+
+    def fields(self) -> dict | None:
+        """The sixteen listing fields, or None for a card without an anchor."""
+        if not self.anchors:
+            return None
+        anchor = next((a for a in self.anchors if a["title"]), self.anchors[0])
+        shown = {name: "".join(text) for name, text in self.firsts.items()}
+        price = shown.get("price", "")
+        own = {
+            "company": _first_filled(anchor["names"]),
+            "model": "".join(anchor["model"][0]) if anchor["model"] else "",
+            "drivetrain": (self.drivetrain or "").strip(),
+            "class": shown.get("segment") or self.segment_tip.rpartition(":")[2].strip(),
+            "seat": shown.get("seat", ""),
+            "price_raw": price if price.startswith("£") else None,
+        }
+        # Of several specifications for one column the last counts, even an empty one.
+        specs = {SPEC_LABEL_COLUMNS[label]: value for label, value in self.pairs() if label in SPEC_LABEL_COLUMNS}
+        return {column: specs.get(column, own.get(column)) for column in LISTING_COLUMNS}
+
+
+class PageReader(HTMLParser):
+    """Feeds the elements and texts of a page to the cards that are open."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("[document]", {}, None)
-        self.current = self.root
+        self.cards: list[Card] = []
+        self.open_cards: list[Card] = []
+        self.open_tags: list[str] = []
+        self.open_texts: list[tuple[int, Text]] = []
+        self.data: list[str] = []
 
     def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.current)
-        self.current.children.append(node)
+        self.end_text()
+        depth, values = len(self.open_tags), dict(attrs)
+        classes = (values.get("class") or "").split()
+        tip = (values["data-tooltip"] or "") if "data-tooltip" in values else None
+        own: Text = []
+
+        def text() -> Text:
+            if tag not in VOID_ELEMENTS and not (self.open_texts and self.open_texts[-1][1] is own):
+                self.open_texts.append((depth, own))
+            return own
+
+        for card in self.open_cards:
+            try:
+                card.file(tag, classes, tip, depth, text)
+            except Exception as problem:  # one card's fault must not stop the page
+                card.error = card.error or f"{type(problem).__name__}: {problem}"
+        if tag == "div" and "list-item" in classes:
+            self.cards.append(Card(depth))
+            self.open_cards.append(self.cards[-1])
         if tag not in VOID_ELEMENTS:
-            self.current = node
+            self.open_tags.append(tag)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.current)
-        self.current.children.append(node)
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_ELEMENTS:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        node = self.current
-        while node is not None and node is not self.root and node.tag != tag:
-            node = node.parent
-        if node is not None and node is not self.root:
-            self.current = node.parent
+        self.end_text()
+        if tag not in self.open_tags:
+            return
+        while self.open_tags.pop() != tag:
+            pass
+        depth = len(self.open_tags)
+        self.open_texts = [t for t in self.open_texts if t[0] < depth]
+        self.open_cards = [c for c in self.open_cards if c.depth < depth]
 
     def handle_data(self, data):
-        self.current.children.append(data)
-
-
-def parse_html(html: str) -> Node:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
-
-
-def _is(tag: str | None = None, cls: str | None = None):
-    return lambda n: (tag is None or n.tag == tag) and (cls is None or cls in n.classes)
-
-
-def _has_ancestor_class(node: Node, cls: str) -> bool:
-    p = node.parent
-    while p is not None:
-        if cls in p.classes:
-            return True
-        p = p.parent
-    return False
-
-
-def spec_pairs(item: Node) -> list[tuple[str, str]]:
-    """(label, value) for each direct child of the card's first ``div.specs`` with a label."""
-    specs = item.find(_is("div", "specs"))
-    if specs is None:
-        return []
-    pairs = []
-    for block in specs.children:
-        if not isinstance(block, Node):
-            continue
-        label_tag = block.find(_is("span", "label"))
-        if label_tag is None:
-            continue
-        value = ""
-        for span in block.descendants():
-            if span.tag != "span" or span is label_tag or span.has_class("hidden"):
-                continue
-            txt = span.text()
-            if txt:
-                value = txt
-                break
-        pairs.append((label_tag.text(), value))
-    return pairs
-
-
-def card_fields(item: Node, pairs: list[tuple[str, str]] | None = None) -> dict | None:
-    """The sixteen listing fields of one card, or None when the card has no anchor.
-
-    The last occurrence of a mapped label wins, even when its value is empty.
-    """
-    anchor = item.find(_is("a", "title")) or item.find(_is("a"))
-    if anchor is None:
-        return None
-
-    company = ""
-    for span in anchor.descendants():
-        if span.tag != "span" or span.has_class("model") or span.has_class("hidden"):
-            continue
-        txt = span.text()
-        if txt:
-            company = txt
-            break
-
-    model_tag = anchor.find(_is("span", "model"))
-    model = model_tag.text() if model_tag is not None else ""
-
-    drivetrain = ""
-    row = item.find(lambda n: n.has_class("icons-row-1") and _has_ancestor_class(n, "icons"))
-    row = row or item.find(lambda n: n.has_class("icons-row-1"))
-    if row is not None:
-        tip = row.find(lambda n: "data-tooltip" in n.attrs)
-        if tip is not None:
-            drivetrain = tip.attrs.get("data-tooltip", "").strip()
-
-    segment = ""
-    seg_tag = item.find(lambda n: "Market Segment" in (n.attrs.get("data-tooltip") or ""))
-    if seg_tag is not None:
-        segment = seg_tag.text() or seg_tag.attrs.get("data-tooltip", "").split(":")[-1].strip()
-
-    seat_tag = item.find(lambda n: n.has_class("tooltip-wrapper"))
-    seat = seat_tag.text() if seat_tag is not None else ""
-
-    price = None
-    price_tag = item.find(_is("div", "price_buy"))
-    if price_tag is not None:
-        txt = price_tag.text()
-        if txt.startswith("£"):
-            price = txt
-
-    fields = dict.fromkeys(LISTING_COLUMNS)
-    fields.update(company=company, model=model, drivetrain=drivetrain, seat=seat, price_raw=price)
-    fields["class"] = segment
-    for label, value in spec_pairs(item) if pairs is None else pairs:
-        column = SPEC_LABEL_COLUMNS.get(label)
-        if column:
-            fields[column] = value
-    return fields
-
-
-def cards(html: str | None):
+        self.data.append(data)
+
+    def handle_comment(self, data):
+        self.end_text()
+
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...]>`` as browsers do: as a comment, whatever it holds."""
+        return self.parse_bogus_comment(i)
+
+    def end_text(self):
+        """Hand over the text since the last tag as one piece; a bare ``<`` does not split it."""
+        piece = "".join(self.data).strip()
+        self.data.clear()
+        if piece and not SILENT_ELEMENTS.intersection(self.open_tags):
+            for _, text in self.open_texts:
+                text.append(piece)
+
+    def close(self):
+        super().close()
+        self.end_text()
+
+
+def cards(html: str | None) -> Iterator[tuple[int, dict | None, list[tuple[str, str]], str | None]]:
     """Yield ``(item_pos, fields | None, pairs, error)`` for every card of a page.
 
-    ``fields`` is None for a card without an anchor (dropped by extraction).
-    A card that raises is reported with its error and the rest continue.
+    ``fields`` is None for a card without an anchor (dropped by extraction).  A card that
+    fails is reported with its error and the others continue; if the page itself cannot be
+    read to its end, that is reported at position 0 after the cards before it.
     """
     if not html:
         return
-    root = parse_html(html)
-    items = [n for n in root.descendants() if n.tag == "div" and "list-item" in n.classes]
-    for pos, item in enumerate(items, start=1):
-        try:
-            pairs = spec_pairs(item)
-            fields = card_fields(item, pairs)
-            yield pos, fields, pairs if fields is not None else [], None
-        except Exception as exc:  # isolate one bad card from the rest of the page
-            yield pos, None, [], f"{type(exc).__name__}: {exc}"
+    page, broken = PageReader(), None
+    try:
+        page.feed(html)
+        page.close()
+    except Exception as problem:
+        broken = f"page: {type(problem).__name__}: {problem}"
+    for position, card in enumerate(page.cards, start=1):
+        error, fields, pairs = card.error, None, []
+        if not error:
+            try:
+                fields = card.fields()
+                pairs = card.pairs() if fields is not None else []
+            except Exception as problem:
+                error, fields = f"{type(problem).__name__}: {problem}", None
+        yield position, fields, pairs, error
+    if broken:
+        yield 0, None, [], broken

@@ -80,3 +80,34 @@ def test_anchor_without_title_class():
 
 def test_empty_and_missing_html():
     assert list(cards(None)) == [] and list(cards("")) == [] and list(cards("<p>no cards</p>")) == []
+
+
+def test_text_with_a_bare_sign_stays_whole():
+    assert _one(_card('<a class="title"><span>A < B</span></a>'))[1]["company"] == "A < B"
+
+
+def test_malformed_declaration_is_passed_over():
+    out = list(cards(_card("<a><span>One</span></a>") + "<![foo[x]]>" + _card("<a><span>Two</span></a>")))
+    assert [(pos, fields["company"], error) for pos, fields, _, error in out] == [(1, "One", None), (2, "Two", None)]
+
+
+def test_failing_card_and_page_are_reported_beside_their_neighbours(monkeypatch):
+    from chargegrid.operators.html_cards import Card, PageReader
+
+    page = "".join(_card(f"<a><span>{name}</span></a>") for name in ("One", "Two", "Three"))
+    plain = Card.fields
+    monkeypatch.setattr(Card, "fields", lambda self: plain(self) if plain(self)["company"] != "Two" else 1 / 0)
+    out = list(cards(page))
+    assert [f and f["company"] for _, f, _, _ in out] == ["One", None, "Three"]
+    assert [e for _, _, _, e in out] == [None, "ZeroDivisionError: division by zero", None]
+    monkeypatch.setattr(PageReader, "handle_comment", lambda self, data: 1 / 0)
+    out = list(cards(_card("<a><span>One</span></a>") + "<!-- x -->" + _card("<a></a>")))
+    assert [(pos, error is None) for pos, _, _, error in out] == [(1, True), (0, False)]
+
+
+def test_nested_cards_and_scopes():
+    inner = _card('<a><span>Inner</span></a><div class="price_buy">£1</div>')
+    outer = _card('<a class="title"><span>Outer</span></a><i class="icons-row-1"></i><b data-tooltip="no"></b>' + inner)
+    first, second = list(cards(outer))
+    assert first[1]["company"] == "Outer" and first[1]["price_raw"] == "£1" and first[1]["drivetrain"] == ""
+    assert second[1]["company"] == "Inner"
