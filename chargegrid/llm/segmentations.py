@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from chargegrid.sources.tables import read_table
 
 WORDS = re.compile(r" *[^ \n]+|\n| +")
 MODEL = "piece_bpe_32k.model"
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 1_500_000
 SLOTS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -113,7 +114,7 @@ def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
 
 
 class Lattice:
-    """The chances of every piece at every place of a list of words.
+    """The chances of every piece at every place of a list of words, given longest first.
 
     ``upto[p, n]`` is the chance that the piece starting at place ``p`` has at most
     ``n + 1`` characters, over all ways to finish the word.  ``piece[p, n]`` is that piece;
@@ -128,8 +129,7 @@ class Lattice:
         self.end = self.start + sizes
         n, width = len(codes), vocabulary.longest
         padded = np.append(codes, np.zeros(width, np.uint64))
-        self.piece, weight = np.full((n, width), -1, np.int32), np.zeros((n, width))
-        place = np.flatnonzero(codes)
+        place, arcs = np.flatnonzero(codes), []
         name = np.zeros(len(place), np.uint64)
         for i in range(width):
             name = name * _BASE + padded[place + i]
@@ -138,13 +138,14 @@ class Lattice:
             place, name = place[going], name[going]
             piece = vocabulary.ends_piece[found[going]]
             whole = np.flatnonzero(piece >= 0)
-            self.piece[place[whole], i] = piece[whole] + vocabulary.first_piece
-            weight[place[whole], i] = vocabulary.weights[piece[whole]]
+            arcs.append((place[whole], piece[whole]))
             if not len(place):
-                # No piece in these texts is longer, so the tables need no further columns.
-                width = i + 1
-                self.piece, weight = self.piece[:, :width].copy(), weight[:, :width].copy()
                 break
+        width = len(arcs)
+        self.piece, weight = np.full((n, width), -1, np.int32), np.zeros((n, width))
+        for i, (start, piece) in enumerate(arcs):
+            self.piece[start, i] = piece + vocabulary.first_piece
+            weight[start, i] = vocabulary.weights[piece]
         bare = (self.piece[:, 0] < 0) & (codes > 0)
         length = 1 + (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
         weight[bare, 0] = vocabulary.least ** length[bare]
@@ -152,12 +153,11 @@ class Lattice:
 
         total = np.zeros(n + width + 1)
         total[self.end] = 1.0
-        by_size = np.argsort(-sizes, kind="stable")
-        left = np.searchsorted(-sizes[by_size], -np.arange(1, sizes.max(initial=0) + 1), "right")
+        left = np.searchsorted(-sizes, -np.arange(1, sizes.max(initial=0) + 1), "right")
         ahead = np.arange(1, width + 1)
         for distance, count in enumerate(left.tolist(), 1):
-            place = self.end[by_size[:count]] - distance
-            upto = np.cumsum(weight[place] * total[place[:, None] + ahead], 1)
+            place = self.end[:count] - distance
+            upto = np.cumsum(weight.take(place, 0) * total.take(place[:, None] + ahead), 1)
             total[place] = upto[:, -1]
             weight[place] = upto / upto[:, -1:]
             if distance % 16 == 0 and distance >= width:
@@ -193,7 +193,7 @@ def _walk(lattice: Lattice, words: np.ndarray, keys: np.ndarray) -> tuple[Path,
     end, steps, counts = lattice.end[words], [], np.zeros(len(words), np.int64)
     while len(active):
         drawn = _uniform(keys[active], len(steps))
-        upto = lattice.upto[place]
+        upto = lattice.upto.take(place, 0)
         size = np.minimum((upto < drawn[:, None]).sum(1), upto.shape[1] - 1)
         row = np.arange(len(size))
         chance = upto[row, size] - np.where(size > 0, upto[row, size - 1], 0.0)
@@ -280,18 +280,20 @@ def _ids(lattice: Lattice, path: Path, vocabulary: Vocabulary) -> np.ndarray:
 
 def segment(texts: list[str], keys: list[int], vocabulary: Vocabulary, k: int) -> list[list[tuple]]:
     """Up to ``k`` distinct segmentations of each text, as (ids, log-probability, inclusion chance)."""
-    known: dict[str, int] = {}
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__
     words, at = [], [0]
     for text in texts:
-        words += [known.setdefault(w, len(known)) for w in WORDS.findall(" " + text)]
+        words += map(known.__getitem__, WORDS.findall(" " + text))
         at.append(len(words))
-    lattice, words, at = Lattice(list(known), vocabulary), np.array(words, np.int64), np.array(at)
+    order = sorted(known, key=len, reverse=True)
+    rank = np.empty(len(order), np.int64)
+    rank[[known[w] for w in order]] = np.arange(len(order))
+    lattice, words, at = Lattice(order, vocabulary), rank[words], np.array(at)
     seeds = mix(np.array(keys, np.int64).astype(np.uint64))
     number = np.arange(len(words)) - np.repeat(at[:-1], np.diff(at))
-    samples = []
-    for s in range(k):
-        own = mix(np.repeat(seeds, np.diff(at)) + (number * k + s).astype(np.uint64) * _BASE)
-        samples.append(_walk(lattice, words, own))
+    keys = np.repeat(seeds, np.diff(at)) + number.astype(np.uint64) * _BASE
+    samples = [_walk(lattice, words, mix(keys + np.uint64(s))) for s in range(k)]
     out = []
     for i, seed in enumerate(seeds.tolist()):
         a, b = at[i], at[i + 1]

@@ -63,7 +63,7 @@ def test_samples_follow_the_lattice_and_inclusion_scores_are_unbiased(vocabulary
 
 
 def test_rows_are_seeded_by_key_alone(spark, vocabulary):
-    rows = [(i, "the same text in every row", "x") for i in range(30)] + [(3, None, "x"), (None, "", "x"), (5, "the same text in every row", "y")]
+    rows = [(i, "the same text in every row", "x") for i in range(90)] + [(3, None, "x"), (None, "", "x"), (5, "the same text in every row", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
     one, two = (
         Counter((r.doc_id, r["sample"], tuple(r.ids)) for r in sg.sampled_segmentations(docs.repartition(n), MODEL).collect()) for n in (1, 5)
