@@ -10,28 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions.metrics import rounded_mean
 from chargegrid.operators.joins import join_dimension
-from chargegrid.plans.gold import brand_summary, gold_for
+from chargegrid.plans.gold import brand_counts, brand_summary, gold_counts, gold_for, pairs_mean
+from chargegrid.sources.tables import read_bronze
 
 
-def _count():
-    return F.count(F.lit(1))
+def _priced():
+    return F.coalesce(F.sum(F.when(F.col("price_gbp").isNotNull(), F.col("pairs"))), F.lit(0))
 
 
-def brand_class_summary_rows(gold: DataFrame) -> DataFrame:
-    return gold.groupBy("manufacturer_name", "class").agg(
-        _count().alias("rows"),
-        F.count("price_gbp").alias("priced"),
-        rounded_mean("price_gbp").alias("avg_price_gbp"),
-        rounded_mean("range_miles").alias("avg_range_miles"),
+def brand_class_summary_rows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("manufacturer_name", "class").agg(
+        F.sum("pairs").alias("rows"),
+        _priced().alias("priced"),
+        pairs_mean("price_gbp").alias("avg_price_gbp"),
+        pairs_mean("range_miles").alias("avg_range_miles"),
     )
 
 
-def drivetrain_mix_rows(gold: DataFrame) -> DataFrame:
-    counts = gold.groupBy("manufacturer_name", "drivetrain").agg(_count().alias("rows"))
+def drivetrain_mix_rows(counts: DataFrame) -> DataFrame:
+    shown = counts.groupBy("manufacturer_name", "drivetrain").agg(F.sum("pairs").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("manufacturer_name"))
-    return counts.withColumn("share", F.col("rows") / total)
+    return shown.withColumn("share", F.col("rows") / total)
 
 
 def top_value_per_class_rows(gold: DataFrame, k: int = 5) -> DataFrame:
@@ -65,23 +65,23 @@ def brand_rankings_rows(brand: DataFrame) -> DataFrame:
     )
 
 
-def price_band_histogram_rows(gold: DataFrame, band: int = 10_000) -> DataFrame:
-    priced = gold.where(F.col("price_gbp").isNotNull()).select(
-        (F.floor(F.col("price_gbp") / band) * band).cast("int").alias("band_start"), "manufacturer_name"
+def price_band_histogram_rows(counts: DataFrame, band: int = 10_000) -> DataFrame:
+    priced = counts.where(F.col("price_gbp").isNotNull()).select(
+        (F.floor(F.col("price_gbp") / band) * band).cast("int").alias("band_start"), "manufacturer_name", "pairs"
     )
-    per_brand = priced.groupBy("band_start", "manufacturer_name").agg(_count().alias("n"))
+    per_brand = priced.groupBy("band_start", "manufacturer_name").agg(F.sum("pairs").alias("n"))
     bands = per_brand.groupBy("band_start").agg(F.sum("n").alias("rows"), F.count("manufacturer_name").alias("brands"))
     # One row per band (at most 2^31 / band of them), so the total is a cheap window.
     total = F.sum("rows").over(Window.partitionBy())
     return bands.select("band_start", "rows", (F.col("rows") / total).alias("share"), "brands")
 
 
-def class_price_median_rows(gold: DataFrame) -> DataFrame:
+def class_price_median_rows(counts: DataFrame) -> DataFrame:
     """Exact median per class; the aggregate keeps one counter per distinct price, not per row."""
-    priced = gold.where(F.col("price_gbp").isNotNull())
+    priced = counts.where(F.col("price_gbp").isNotNull())
     return priced.groupBy("class").agg(
-        _count().alias("rows"),
-        F.median("price_gbp").cast("double").alias("median_price"),
+        F.sum("pairs").alias("rows"),
+        F.percentile("price_gbp", F.lit(0.5), F.col("pairs")).alias("median_price"),
         F.min("price_gbp").alias("min_price"),
         F.max("price_gbp").alias("max_price"),
     )
@@ -116,19 +116,19 @@ def cheapest_per_brand_rows(gold: DataFrame) -> DataFrame:
     )
 
 
-def drivetrain_performance_rows(gold: DataFrame) -> DataFrame:
-    return gold.groupBy("drivetrain").agg(
-        _count().alias("rows"),
-        rounded_mean("range_miles").alias("avg_range_miles"),
-        rounded_mean("efficiency_whpm").alias("avg_efficiency_whpm"),
-        rounded_mean("zero_to_sixty_sec").alias("avg_zero_to_sixty_sec"),
+def drivetrain_performance_rows(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("drivetrain").agg(
+        F.sum("pairs").alias("rows"),
+        pairs_mean("range_miles").alias("avg_range_miles"),
+        pairs_mean("efficiency_whpm").alias("avg_efficiency_whpm"),
+        pairs_mean("zero_to_sixty_sec").alias("avg_zero_to_sixty_sec"),
     )
 
 
-def segment_rollup_rows(gold: DataFrame) -> DataFrame:
+def segment_rollup_rows(counts: DataFrame) -> DataFrame:
     """Counts with subtotals per (manufacturer, class, drivetrain), (manufacturer, class), manufacturer, all."""
-    rolled = gold.rollup("manufacturer_name", "class", "drivetrain").agg(
-        F.grouping_id().alias("gid"), _count().alias("rows"), F.count("price_gbp").alias("priced")
+    rolled = counts.rollup("manufacturer_name", "class", "drivetrain").agg(
+        F.grouping_id().alias("gid"), F.sum("pairs").alias("rows"), _priced().alias("priced")
     )
     level = F.lit(3) - (F.col("gid").bitwiseAND(1) + F.shiftright(F.col("gid"), 1).bitwiseAND(1) + F.shiftright(F.col("gid"), 2).bitwiseAND(1))
     return rolled.select(level.cast("int").alias("level"), "manufacturer_name", "class", "drivetrain", "rows", "priced")
@@ -139,32 +139,37 @@ def segment_rollup_rows(gold: DataFrame) -> DataFrame:
 
 def brand_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manufacturer and segment: rows, priced rows, average price and range."""
-    return brand_class_summary_rows(gold_for(spark, data_dir))
+    return brand_class_summary_rows(gold_counts(read_bronze(spark, data_dir), ["manufacturer_name", "class"], ["price_gbp", "range_miles"]))
 
 
 def drivetrain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each drivetrain among every manufacturer's rows."""
-    return drivetrain_mix_rows(gold_for(spark, data_dir))
+    return drivetrain_mix_rows(gold_counts(read_bronze(spark, data_dir), ["manufacturer_name", "drivetrain"], []))
 
 
 def top_value_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best value rows within every segment."""
-    return top_value_per_class_rows(gold_for(spark, data_dir))
+    counts = gold_counts(
+        read_bronze(spark, data_dir), ["class", "manufacturer_name", "model_name"], ["price_gbp", "range_miles", "value_score"]
+    )
+    # Of equal rows at most five can be shown.
+    copies = F.explode(F.sequence(F.lit(1), F.least("pairs", F.lit(5)).cast("int")))
+    return top_value_per_class_rows(counts.where(F.col("value_score").isNotNull()).withColumn("copy", copies), k=5)
 
 
 def brand_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manufacturers ranked by average price and by average range."""
-    return brand_rankings_rows(brand_summary(gold_for(spark, data_dir)))
+    return brand_rankings_rows(brand_summary(brand_counts(read_bronze(spark, data_dir))))
 
 
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices in bands of ten thousand pounds: rows, share and brands per band."""
-    return price_band_histogram_rows(gold_for(spark, data_dir))
+    return price_band_histogram_rows(gold_counts(read_bronze(spark, data_dir), ["manufacturer_name"], ["price_gbp"]))
 
 
 def class_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median, minimum and maximum price per segment."""
-    return class_price_median_rows(gold_for(spark, data_dir))
+    return class_price_median_rows(gold_counts(read_bronze(spark, data_dir), ["class"], ["price_gbp"]))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,17 +179,17 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manufacturer's cheapest row with a price above zero."""
-    return cheapest_per_brand_rows(gold_for(spark, data_dir))
+    return cheapest_per_brand_rows(gold_counts(read_bronze(spark, data_dir), ["manufacturer_name", "model_name"], ["price_gbp", "range_miles"]))
 
 
 def drivetrain_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average range, efficiency and acceleration per drivetrain."""
-    return drivetrain_performance_rows(gold_for(spark, data_dir))
+    return drivetrain_performance_rows(gold_counts(read_bronze(spark, data_dir), ["drivetrain"], ["range_miles", "efficiency_whpm", "zero_to_sixty_sec"]))
 
 
 def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts by manufacturer, segment and drivetrain with every subtotal."""
-    return segment_rollup_rows(gold_for(spark, data_dir))
+    return segment_rollup_rows(gold_counts(read_bronze(spark, data_dir), ["manufacturer_name", "class", "drivetrain"], ["price_gbp"]))
 
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------

@@ -13,12 +13,12 @@ The brand summary aggregates priced rows per manufacturer with partial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.functions.metrics import rounded_mean, with_metrics
+from chargegrid.functions.metrics import with_metrics
 from chargegrid.operators.keys import with_dense_id
-from chargegrid.plans.silver import vehicle_spec_pairs
+from chargegrid.plans.silver import MEASURES, model_key, parsed_sources, vehicle_spec_pairs, vehicles
 from chargegrid.sources.tables import read_bronze
 from chargegrid.plans import sqltext as _q
 from chargegrid.plans.silver import vehicle_spec_pairs_sql
@@ -52,6 +52,58 @@ def gold_rows(bronze: DataFrame, link: str = "model", price_parser: str = "defau
     return gold_from_pairs(vehicle_spec_pairs(bronze, link, price_parser))
 
 
+def gold_counts(bronze: DataFrame, vehicle_columns: list[str], source_columns: list[str]) -> DataFrame:
+    """Distinct combinations of gold columns, with the number of gold rows that hold each as ``pairs``.
+
+    A gold row pairs a vehicle with a source row of its model.  Reports only need how often
+    values meet, so each side is first reduced to distinct values per model with a count,
+    and a popular model contributes the product of two counts instead of all its pairs.
+    """
+    vehicle = vehicles(bronze).where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
+    vehicle = vehicle.groupBy("model_key", *vehicle_columns).agg(F.count(F.lit(1)).alias("vehicles"))
+    source = gold_sources(bronze).groupBy("model_key", *source_columns).agg(F.count(F.lit(1)).alias("sources"))
+    return _met(vehicle, source).select(*vehicle_columns, *source_columns, "pairs")
+
+
+def gold_sources(bronze: DataFrame) -> DataFrame:
+    """Every bronze row's measures and metrics under its model key; metrics need nothing else."""
+    return with_metrics(parsed_sources(bronze), ["model_key", *[m[0] for m in MEASURES]])
+
+
+def _met(vehicle: DataFrame, source: DataFrame) -> DataFrame:
+    return vehicle.join(source, "model_key").withColumn("pairs", F.col("vehicles") * F.col("sources"))
+
+
+def best_gold_rows(
+    bronze: DataFrame, metric: str, k: int, descending: bool, columns: list[str], above: int | None = None
+) -> DataFrame:
+    """Gold rows that can be among the ``k`` best by ``metric``: at least those ``k``, and all that tie with them.
+
+    The ``k`` best source rows that have a vehicle set the bound, so only their models are paired.
+    ``columns`` are the measures and metrics to return beside manufacturer and model name; with
+    ``above``, only greater values of the metric take part.
+    """
+    names = ["manufacturer_name", "model_name"]
+    vehicle = vehicles(bronze).where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
+    vehicle = vehicle.groupBy("model_key", *names).agg(F.count(F.lit(1)).alias("vehicles"))
+    wanted = F.col(metric).isNotNull() if above is None else F.col(metric) > above
+    source = gold_sources(bronze).where(wanted).join(vehicle.select("model_key"), "model_key", "left_semi")
+    order = F.desc(metric) if descending else F.asc(metric)
+    bound = source.select(metric).orderBy(order).limit(k).agg((F.min if descending else F.max)(metric)).first()[0]
+    if bound is not None:
+        source = source.where(F.col(metric) >= F.lit(bound) if descending else F.col(metric) <= F.lit(bound))
+    source = source.groupBy("model_key", *columns).agg(F.count(F.lit(1)).alias("sources"))
+    copies = F.explode(F.sequence(F.lit(1), F.least("pairs", F.lit(k)).cast("int")))
+    return _met(vehicle, source).withColumn("copy", copies).select(*names, *columns)
+
+
+def pairs_mean(name: str) -> Column:
+    """Exact mean of a measure over all pairs, rounded once half up; an aggregate over counted rows."""
+    held = F.when(F.col(name).isNotNull(), F.col("pairs"))
+    total = F.sum(F.col(name).cast("decimal(14,2)") * held.cast("decimal(18,0)"))
+    return F.round(total / F.sum(held).cast("decimal(18,0)"), 2).try_cast("decimal(10,2)")
+
+
 def with_ev_ids(gold: DataFrame) -> DataFrame:
     """Add ``ev_id`` in (vehicle, source) order; equal to the spec key of the same pair."""
     return with_dense_id(gold, "ev_id", ["vehicle_bronze_id", "source_bronze_id"])
@@ -61,21 +113,30 @@ def brand_summary(gold: DataFrame) -> DataFrame:
     """Per-manufacturer summary over priced rows (a zero price counts).
 
     ``model_count`` counts rows, repeats included.  ``brand_id`` is the
-    manufacturer's key, which is already unique per brand.
+    manufacturer's key, which is already unique per brand.  ``gold`` may be the gold
+    rows themselves or counted combinations with ``pairs``.
     """
     priced = gold.where(F.col("price_gbp").isNotNull())
+    if "pairs" not in gold.columns:
+        priced = priced.withColumn("pairs", F.lit(1))
     return priced.groupBy("manufacturer_id", "manufacturer_name").agg(
-        F.count(F.lit(1)).cast("int").alias("model_count"),
-        rounded_mean("price_gbp").alias("avg_price_gbp"),
-        rounded_mean("range_miles").alias("avg_range_miles"),
-        rounded_mean("battery_kwh").alias("avg_battery_kwh"),
-        rounded_mean("efficiency_whpm").alias("avg_efficiency_whpm"),
-        rounded_mean("zero_to_sixty_sec").alias("avg_zero_to_sixty_sec"),
+        F.sum("pairs").cast("int").alias("model_count"),
+        pairs_mean("price_gbp").alias("avg_price_gbp"),
+        pairs_mean("range_miles").alias("avg_range_miles"),
+        pairs_mean("battery_kwh").alias("avg_battery_kwh"),
+        pairs_mean("efficiency_whpm").alias("avg_efficiency_whpm"),
+        pairs_mean("zero_to_sixty_sec").alias("avg_zero_to_sixty_sec"),
         F.min("price_gbp").alias("min_price_gbp"),
         F.max("price_gbp").alias("max_price_gbp"),
     ).select(F.col("manufacturer_id").alias("brand_id"), *BRAND_COLUMNS[1:])
 
 
+def brand_counts(bronze: DataFrame) -> DataFrame:
+    """What :func:`brand_summary` needs, counted without pairing rows."""
+    measures = ["price_gbp", "range_miles", "battery_kwh", "efficiency_whpm", "zero_to_sixty_sec"]
+    return gold_counts(bronze, ["manufacturer_id", "manufacturer_name"], measures)
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 
@@ -91,7 +152,7 @@ def build_gold_ev_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-brand summary built from ``bronze_listings``."""
-    return brand_summary(gold_for(spark, data_dir))
+    return brand_summary(brand_counts(read_bronze(spark, data_dir)))
 
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------

@@ -81,3 +81,22 @@ def test_results_do_not_depend_on_partitioning(bronze):
     a = sorted(map(tuple, gold_rows(bronze).collect()), key=str)
     b = sorted(map(tuple, gold_rows(bronze.repartition(5)).collect()), key=str)
     assert a == b
+
+
+def test_reports_count_a_popular_model_without_pairing_its_rows(spark):
+    from chargegrid.plans.analytics import class_price_median_rows
+    from chargegrid.plans.gold import best_gold_rows, brand_counts, gold_counts
+
+    # Made-up listings: one model with 4,000 rows, which would make 16 million gold rows.
+    names = [f.name for f in BRONZE_SCHEMA.fields]
+    rows = [
+        {"id": i, "company": "Acme", "model": "One", "class": "C", "price_raw": f"£{10_000 + i % 3 * 1_000}", "battery": "50 kWh"}
+        for i in range(4_000)
+    ]
+    bronze = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], BRONZE_SCHEMA)
+    (brand,) = brand_summary(brand_counts(bronze)).collect()
+    assert (brand.model_count, float(brand.avg_price_gbp), brand.max_price_gbp) == (16_000_000, 10_999.75, 12_000)
+    (segment,) = class_price_median_rows(gold_counts(bronze, ["class"], ["price_gbp"])).collect()
+    assert (segment.rows, segment.median_price) == (16_000_000, 11_000)
+    best = best_gold_rows(bronze, "price_gbp", 5, True, ["price_gbp"]).collect()
+    assert [r.price_gbp for r in best] == [12_000] * 5
