@@ -25,7 +25,7 @@ from chargegrid.session import ship_package, stored
 from chargegrid.sources.tables import read_table
 
 BRANCHES = 12
-LEAF_SAMPLES = 48
+LEAF_SAMPLES = 256
 BLOCK = 8192
 FOUND = "query_id long, vec_id long, score double"
 
@@ -161,7 +161,7 @@ def nearest_neighbours(
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    recall: float = 0.98,
+    recall: float = 0.95,
     sample_rows: int = 20_000,
     calibration_queries: int = 128,
 ) -> DataFrame:
@@ -213,14 +213,15 @@ def nearest_neighbours(
     blocks = {r.leaf: -(-r.n // BLOCK) for r in filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves, parts, who = [], [], []
-            for i, query in enumerate(_matrix(batch.column("vector")) if len(batch) else []):
-                for _, leaf in zip(range(visits), tree.visits(query)):
-                    for part in range(blocks.get(leaf, 0)):
-                        leaves.append(leaf)
-                        parts.append(part)
-                        who.append(i)
+        # A query is sent to every leaf it visits, so few queries at a time keep a batch small.
+        for batch in (b.slice(i, 64) for b in batches for i in range(0, len(b), 64)):
+            asked = [
+                (leaf, part, i)
+                for i, query in enumerate(_matrix(batch.column("vector")))
+                for _, leaf in zip(range(visits), tree.visits(query))
+                for part in range(blocks.get(leaf, 0))
+            ]
+            leaves, parts, who = zip(*asked) if asked else ((), (), ())
             own = batch.take(pa.array(who, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(leaves, pa.int32()), pa.array(parts, pa.int32()), *own.columns], ["leaf", "part", "query_id", "vector"]
