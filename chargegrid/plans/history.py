@@ -93,22 +93,24 @@ def price_change_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def price_alert_rows(rows: DataFrame, threshold: float = 0.10, carried: DataFrame | None = None) -> DataFrame:
-    """Rows whose price moved by ``threshold`` or more from the key's previous row in arrival order.
+def price_alert_rows(rows: DataFrame, threshold: float = 0.10) -> DataFrame:
+    """Rows whose price moved by ``threshold`` or more from the key's previous row in arrival order."""
+    return price_moves(observations(rows), threshold)
 
-    Arrival order is (source_file, line_no); each staged file is one bucket.
-    ``carried`` holds earlier prices per key (ordered before every row here),
-    for callers that process the rows in parts; carried rows raise no alert.
+
+def price_moves(prices: DataFrame, threshold: float, carried: DataFrame | None = None) -> DataFrame:
+    """Moves of ``threshold`` or more between neighbouring prices of a key, in (file, line) order.
+
+    Each staged file is one bucket.  ``carried`` holds the last price of a key before all rows
+    here, for callers that process the rows in parts; carried rows raise no alert.
     """
-    obs = observations(rows).select(*KEY, *DELIVERY, "price_gbp")
+    prices = prices.select(*KEY, *DELIVERY, "price_gbp", F.lit(True).alias("fresh"))
     if carried is not None:
-        obs = obs.unionByName(carried.select(*KEY, *DELIVERY, "price_gbp"))
-    linked = with_neighbors(obs, KEY, DELIVERY, ["price_gbp"], F.col("source_file"))
+        prices = prices.unionByName(carried.select(*KEY, *DELIVERY, "price_gbp", F.lit(False).alias("fresh")))
+    linked = with_neighbors(prices, KEY, DELIVERY, ["price_gbp"], F.col("source_file"))
     prev = F.col("prev_price_gbp")
     moved = F.abs(F.col("price_gbp") - prev) / prev >= threshold
-    return linked.where((prev > 0) & moved & (F.col("line_no") >= 0)).select(
-        *DELIVERY, *KEY, prev.alias("previous"), "price_gbp"
-    )
+    return linked.where((prev > 0) & moved & F.col("fresh")).select(*DELIVERY, *KEY, prev.alias("previous"), "price_gbp")
 
 
 def daily_brand_listing_rows(rows: DataFrame) -> DataFrame:
