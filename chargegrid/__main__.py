@@ -2,8 +2,9 @@
 
 Commands:
   scrape  --pages PARQUET --out FOLDER       stored pages to the staging CSV
-  refresh --rows PARQUET_OR_CSV --root FOLDER [--prefix ev]
+  refresh --rows ROWS --root FOLDER [--format parquet|csv] [--prefix ev]
                                              full warehouse refresh; prints the audit
+                                             (csv: the folder that scrape wrote)
   views   --data FOLDER [--rows N]           build gold from a bronze table and show the views
 """
 
@@ -23,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh")
     refresh.add_argument("--rows", required=True)
     refresh.add_argument("--root", required=True)
+    refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     refresh.add_argument("--prefix", default="ev")
     views = sub.add_parser("views")
     views.add_argument("--data", required=True)
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         from chargegrid.plans.warehouse import refresh as run_refresh
         from chargegrid.sources.staging import read_staging_csv
 
-        rows = read_staging_csv(spark, args.rows) if args.rows.endswith(".csv") else spark.read.parquet(args.rows)
+        rows = read_staging_csv(spark, args.rows) if args.format == "csv" else spark.read.parquet(args.rows)
         run_refresh(spark, rows, args.root, args.prefix).show(truncate=False)
     elif args.command == "views":
         from chargegrid.plans.gold import brand_summary, gold_for

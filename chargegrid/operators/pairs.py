@@ -7,20 +7,21 @@ popular key would put its whole square in one.  Here the number of pairs is
 counted first from per-key counts (one small aggregation):
 
 * the join gets enough partitions for ``target_rows`` pairs each;
-* a key whose own pairs exceed ``target_rows`` is salted: its left rows are
-  spread over ``s`` slices and its right rows copied to every slice, so each
-  task produces about ``target_rows`` of that key's pairs.
+* a key whose own pairs exceed ``target_rows`` is cut into a grid: its left
+  rows are dealt to the grid's rows and copied along them, its right rows to
+  the columns, so each cell is one slice of about ``target_rows`` pairs and
+  neither side is copied more often than the grid is wide.
 
 Every pair is still produced exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.operators.joins import join_dimension
+from chargegrid.session import stored
 
 DEFAULT_TARGET_ROWS = 2_000_000
 
@@ -31,11 +32,12 @@ def pair_join(
     """Inner join on ``key`` (NULL keys never match), balanced by output size."""
     left = left.where(F.col(key).isNotNull())
     right = right.where(F.col(key).isNotNull())
-    # One row per key on each side (map-side combined); kept for the two
-    # small questions asked of it below.
-    per_key = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl")).join(
-        right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    per_key = stored(
+        left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl")).join(
+            right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key
+        ),
+        "pair-counts",
+    )
     pairs = F.col("_nl") * F.col("_nr")
     stats = per_key.agg(F.sum(pairs).alias("total"), F.count_if(pairs > target_rows).alias("hot")).first()
     total = int(stats["total"] or 0)
@@ -46,21 +48,22 @@ def pair_join(
         l = left.repartition(partitions, key)
         r = right.repartition(partitions, key)
         return l.join(r, key)
-    hot = per_key.where(pairs > target_rows).select(
-        key, F.ceil(pairs / F.lit(target_rows)).cast("int").alias("_slices")
-    )
-    # Each hot key accounts for more than target_rows of the total, so there
-    # are at most total / target_rows of them; the table is counted before
-    # it is broadcast.
-    left_salted = join_dimension(left, hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_slices"))
-        ),
+    # A cell is square where both sides are long, else as long as the short side allows.
+    height = F.least(F.col("_nl"), F.greatest(F.lit(target_rows**0.5), F.lit(target_rows) / F.col("_nr")))
+    grid = per_key.where(pairs > target_rows).select(
+        key,
+        F.ceil(F.col("_nl") / height).alias("_rows"),
+        F.ceil(F.col("_nr") * height / target_rows).alias("_columns"),
     )
-    right_salted = join_dimension(right, hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_slices"), F.lit(1)) - 1))
-    )
-    l = left_salted.drop("_slices").repartition(partitions, key, "_salt")
-    r = right_salted.drop("_slices").repartition(partitions, key, "_salt")
-    return l.join(r, [key, "_salt"]).drop("_salt")
+    l = _dealt(join_dimension(left, grid, key, "left"), left.columns, "_rows", "_row", "_columns", "_column")
+    r = _dealt(join_dimension(right, grid, key, "left"), right.columns, "_columns", "_column", "_rows", "_row")
+    cell = [key, "_row", "_column"]
+    return l.repartition(partitions, *cell).join(r.repartition(partitions, *cell), cell).drop("_row", "_column")
+
+
+def _dealt(rows: DataFrame, columns: list[str], slices: str, dealt: str, copies: str, copied: str) -> DataFrame:
+    """Each row in one of ``slices`` by its content, and once in every one of ``copies``."""
+    one = F.lit(1).cast("long")
+    own: Column = F.pmod(F.xxhash64(*columns), F.coalesce(slices, one))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(copies, one) - 1))
+    return rows.withColumn(dealt, own).withColumn(copied, every).select(*columns, dealt, copied)

@@ -11,9 +11,9 @@ work is done:
 * their gold rows are appended, and the brand summary is kept as additive
   per-batch partial aggregates (counts, exact sums, minima, maxima).
 
-Every batch writes into its own folders and then a completion marker, so a
-stopped run resumes at the first batch without a marker, and re-running a
-batch overwrites only its own output.
+Every batch writes into its own folders and then a completion marker that
+holds its highest id.  A later run starts after that id, so rows added since
+are found, and a batch that was stopped half-way is written again.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.functions.text import is_blank
+from chargegrid.operators.pairs import pair_join
 from chargegrid.plans.gold import BRAND_COLUMNS, gold_from_pairs
-from chargegrid.plans.silver import company_key, model_key, parsed_sources, vehicles
+from chargegrid.plans.silver import SPEC_COLUMNS, manufacturers, model_key, parsed_sources, vehicles
 from chargegrid.session import scratch_path
 from chargegrid.sources.tables import read_bronze
 
@@ -34,71 +34,68 @@ _AVERAGED = ["price_gbp", "range_miles", "battery_kwh", "efficiency_whpm", "zero
 
 
 class IncrementalWarehouse:
+    """Silver and gold tables under ``root``, each with one folder per finished batch."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _path(self, *parts) -> str:
-        return os.path.join(self.root, *[str(p) for p in parts])
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
-    def _read_batches(self, name: str, upto: int, schema_like: DataFrame | None = None) -> DataFrame | None:
-        paths = [self._path(name, f"batch={b}") for b in range(upto) if self._exists(self._path(name, f"batch={b}"))]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def done(self, batch: int) -> bool:
-        return self._exists(self._path("_done", f"batch={batch}"))
-
-    def apply_batch(self, batch: int, rows: DataFrame) -> None:
+    def _path(self, name: str, batch: int) -> str:
+        return os.path.join(self.root, name, f"batch={batch}")
+
+    def _write(self, rows: DataFrame, name: str, batch: int) -> DataFrame:
+        path = self._path(name, batch)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def table(self, name: str, batches: int | None = None) -> DataFrame:
+        """A table (``manufacturers``, ``sources``, ``vehicles``, ``specs``, ``gold``) after the finished batches."""
+        batches = self.progress()[0] if batches is None else batches
+        return self.spark.read.parquet(*[self._path(name, b) for b in range(batches)])
+
+    def progress(self) -> tuple[int, int | None, int]:
+        """Finished batches, the highest bronze id among them and the highest specification key."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "finished"))
+        if not hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop):
+            return 0, None, 0
+        finished = self.spark.read.parquet(hadoop.toString())
+        batch, last_id, last_spec = finished.agg(F.max("batch"), F.max("last_id"), F.max("last_spec_id")).first()
+        return (0, None, 0) if batch is None else (batch + 1, last_id, last_spec)
+
+    def apply_batch(self, batch: int, rows: DataFrame, last_spec_id: int) -> None:
         """Fold one batch of bronze rows into silver and gold."""
-        spark = self.spark
-        prev_dim = self._read_batches("manufacturers", batch)
-        named = rows.where(~is_blank("company")).select("id", F.trim("company").alias("name"), company_key().alias("company_key"))
-        candidates = named.groupBy("company_key").agg(
-            F.min("id").alias("manufacturer_id"), F.min_by("name", "id").alias("manufacturer_name")
-        )
-        new_dim = candidates if prev_dim is None else candidates.join(prev_dim.select("company_key"), "company_key", "left_anti")
-        new_dim.write.mode("overwrite").parquet(self._path("manufacturers", f"batch={batch}"))
-        dim = spark.read.parquet(*[self._path("manufacturers", f"batch={b}") for b in range(batch + 1)
-                                   if self._exists(self._path("manufacturers", f"batch={b}"))])
-
-        parsed_sources(rows).write.mode("overwrite").parquet(self._path("sources", f"batch={batch}"))
-        new_vehicles = vehicles(rows, dim).withColumn("model_key", model_key("model_name"))
-        new_vehicles.write.mode("overwrite").parquet(self._path("vehicles", f"batch={batch}"))
-
-        sources_new = spark.read.parquet(self._path("sources", f"batch={batch}"))
-        vehicles_new = spark.read.parquet(self._path("vehicles", f"batch={batch}"))
-        sources_all = self._read_batches("sources", batch + 1)
-        vehicles_old = self._read_batches("vehicles", batch)
-        touched = sources_new.select("model_key").union(vehicles_new.select("model_key")).distinct()
-        pairs = vehicles_new.where(F.col("model_key").isNotNull()).join(
-            sources_all.join(touched, "model_key", "left_semi"), "model_key"
-        )
-        if vehicles_old is not None:
-            pairs = pairs.unionByName(
-                vehicles_old.join(touched, "model_key", "left_semi").where(F.col("model_key").isNotNull()).join(sources_new, "model_key")
-            )
-        gold = gold_from_pairs(pairs.drop("model_key"))
-        gold.write.mode("overwrite").parquet(self._path("gold", f"batch={batch}"))
-
-        part = spark.read.parquet(self._path("gold", f"batch={batch}")).where(F.col("price_gbp").isNotNull())
+        found = manufacturers(rows)
+        if batch:
+            found = found.join(self.table("manufacturers", batch).select("company_key"), "company_key", "left_anti")
+        self._write(found.select("manufacturer_id", "manufacturer_name", "company_key"), "manufacturers", batch)
+        known = self.table("manufacturers", batch + 1)
+
+        sources = self._write(parsed_sources(rows), "sources", batch)
+        new = self._write(vehicles(rows, known).withColumn("model_key", model_key("model_name")), "vehicles", batch)
+        ids = new.select("vehicle_id", "model_key")
+        pairs = pair_join(ids, self.table("sources", batch + 1), "model_key")
+        if batch:
+            earlier = self.table("vehicles", batch).select("vehicle_id", "model_key")
+            pairs = pairs.unionByName(pair_join(earlier, sources, "model_key"))
+        # Keys are unique within one write and start after those of all earlier batches.
+        spec_id = (F.monotonically_increasing_id() + last_spec_id + 1).alias("spec_id")
+        specs = pairs.withColumnRenamed("vehicle_id", "vehicle_bronze_id").select(spec_id, *SPEC_COLUMNS[1:])
+        specs = self._write(specs, "specs", batch)
+
+        described = self.table("vehicles", batch + 1).drop("model_key")
+        gold = specs.join(described, specs.vehicle_bronze_id == described.vehicle_id).drop("vehicle_bronze_id")
+        gold = self._write(gold_from_pairs(gold), "gold", batch)
+
+        priced = gold.where(F.col("price_gbp").isNotNull())
         aggs = [F.count(F.lit(1)).alias("n"), F.min("price_gbp").alias("min_price_gbp"), F.max("price_gbp").alias("max_price_gbp")]
         for c in _AVERAGED:
             aggs += [F.sum(F.col(c).cast(_WIDE)).alias(f"sum_{c}"), F.count(c).alias(f"cnt_{c}")]
-        part.groupBy("manufacturer_id", "manufacturer_name").agg(*aggs).write.mode("overwrite").parquet(
-            self._path("brand_parts", f"batch={batch}")
-        )
-        spark.createDataFrame([(batch,)], "batch int").write.mode("overwrite").parquet(self._path("_done", f"batch={batch}"))
+        self._write(priced.groupBy("manufacturer_id", "manufacturer_name").agg(*aggs), "brand_parts", batch)
+        last = rows.agg(F.max("id")).first()[0], specs.agg(F.max("spec_id")).first()[0] or last_spec_id
+        self._write(self.spark.createDataFrame([last], "last_id long, last_spec_id long"), "finished", batch)
 
-    def brand_summary(self, batches: int) -> DataFrame:
-        parts = self._read_batches("brand_parts", batches)
+    def brand_summary(self) -> DataFrame:
+        parts = self.table("brand_parts")
         aggs = [
             F.sum("n").cast("int").alias("model_count"),
             F.min("min_price_gbp").alias("min_price_gbp"),
@@ -110,34 +107,29 @@ class IncrementalWarehouse:
         merged = parts.groupBy("manufacturer_id", "manufacturer_name").agg(*aggs)
         return merged.select(F.col("manufacturer_id").alias("brand_id"), *BRAND_COLUMNS[1:])
 
-    def run(self, bronze: DataFrame, boundaries: list[int]) -> DataFrame:
-        """Apply every batch ``id <= boundaries[0]``, ``(b0, b1]``, ... not yet marked done."""
-        lows = [None, *boundaries]
-        highs = [*boundaries, None]
-        for batch, (lo, hi) in enumerate(zip(lows, highs)):
-            if self.done(batch):
-                continue
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("id") > lo)
-            if hi is not None:
-                cond = cond & (F.col("id") <= hi)
-            self.apply_batch(batch, bronze.where(cond))
-        return self.brand_summary(len(lows))
-
-
-def id_boundaries(bronze: DataFrame, batches: int) -> list[int]:
-    """Batch upper bounds on ``id`` at approximate quantiles (a few numbers to the driver)."""
-    qs = [i / batches for i in range(1, batches)]
-    row = bronze.agg(F.percentile_approx("id", qs, 10_000).alias("q")).first()
-    return sorted(set(int(x) for x in row["q"]))
+    def run(self, bronze: DataFrame, batches: int = 1) -> DataFrame:
+        """Fold in the bronze rows above the highest id so far, in about ``batches`` steps."""
+        done, low, last_spec_id = self.progress()
+        fresh = bronze if low is None else bronze.where(F.col("id") > low)
+        for high in id_bounds(fresh, batches) or ([] if done else [None]):
+            rows = fresh if low is None else fresh.where(F.col("id") > low)
+            self.apply_batch(done, rows if high is None else rows.where(F.col("id") <= high), last_spec_id)
+            done, low, last_spec_id = self.progress()
+        return self.brand_summary()
+
+
+def id_bounds(bronze: DataFrame, batches: int) -> list[int]:
+    """The highest ``id`` of each batch, at approximate quantiles; empty without rows."""
+    shares = [i / batches for i in range(1, batches)]
+    cuts = F.percentile_approx("id", shares, 10_000) if shares else F.array().cast("array<long>")
+    row = bronze.agg(cuts.alias("cuts"), F.max("id").alias("last")).first()
+    return [] if row["last"] is None else sorted({*row["cuts"], row["last"]})
 
 
 def incremental_warehouse_refresh(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Fold ``bronze_listings`` in id-ordered batches; the brand summary after the last batch."""
-    bronze = read_bronze(spark, data_dir)
-    wh = IncrementalWarehouse(spark, scratch_path(spark, "incremental"))
-    return wh.run(bronze, id_boundaries(bronze, batches)).select(*BRAND_COLUMNS[1:])
+    warehouse = IncrementalWarehouse(spark, scratch_path(spark, "incremental"))
+    return warehouse.run(read_bronze(spark, data_dir), batches).select(*BRAND_COLUMNS[1:])
 
 
 # The incremental result must equal the full rebuild's brand summary without its key.

@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.functions.text import fold
-from chargegrid.operators.conform import require_rows
+from chargegrid.operators.conform import require_columns, require_rows
 from chargegrid.plans.bronze import bronze_from_listing_rows
 from chargegrid.plans.gold import GOLD_ATTRIBUTES, brand_summary
 from chargegrid.plans.silver import SPEC_COLUMNS, manufacturers, vehicles
 from chargegrid.plans.views import RANKINGS, RANGE_VS_PRICE_COLUMNS, RANKING_SIZE
 from chargegrid.functions.metrics import with_metrics
-from chargegrid.operators.keys import with_dense_id, with_unique_id
 from chargegrid.operators.pairs import pair_join
 from chargegrid.plans.silver import measure_columns, model_key, parsed_sources
+from chargegrid.schemas import LISTING_COLUMNS
 from chargegrid.session import scratch_path
 from chargegrid.sources.tables import read_bronze, read_listing_rows
 
@@ -88,8 +88,9 @@ class Warehouse:
     # -- steps ---------------------------------------------------------------
 
     def load_bronze(self, rows: DataFrame) -> None:
-        staged = require_rows(bronze_from_listing_rows(rows, with_ids=False), "staged listing rows")
-        self.replace(with_dense_id(staged, "id", ["source_file", "line_no"]), "bronze", "bronze_table")
+        """Clean staged rows into the bronze table; ``id`` is unique, given while the table is written."""
+        staged = bronze_from_listing_rows(rows, with_ids=False)
+        self.replace(staged.select(F.monotonically_increasing_id().alias("id"), "*"), "bronze", "bronze_table")
 
     def use_bronze(self, bronze: DataFrame) -> None:
         require_rows(bronze, "bronze rows")
@@ -108,21 +109,8 @@ class Warehouse:
             keyed = vehicle.where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
             pairs = pair_join(keyed, parsed_sources(bronze, price_parser), "model_key")
         specs = pairs.select(F.col("vehicle_id").alias("vehicle_bronze_id"), "source_bronze_id", *[c for c in SPEC_COLUMNS[3:]])
-        self.replace(self._spec_keys(specs).select(*SPEC_COLUMNS), "silver", "silver_specs", bucket_by="vehicle_bronze_id")
-
-    def _spec_keys(self, specs: DataFrame) -> DataFrame:
-        """Give each (vehicle, source) pair a unique ``spec_id``.
-
-        When every bronze id is known to be below 2^31 the two ids are packed
-        into one 64-bit key, which needs no shuffle or sort.  Otherwise the
-        pairs are laid out as the bucketed table stores them and numbered by
-        partition and position.
-        """
-        bound = self.table("bronze", "bronze_table").agg(F.max("id"), F.min("id")).first()
-        if bound[0] is not None and bound[0] < 2**31 and bound[1] >= 0:
-            packed = F.shiftleft(F.col("vehicle_bronze_id"), 31) + F.col("source_bronze_id")
-            return specs.withColumn("spec_id", packed)
-        return with_unique_id(specs, "spec_id", ["vehicle_bronze_id"], ["vehicle_bronze_id", "source_bronze_id"], self.buckets)
+        keyed = specs.withColumn("spec_id", F.monotonically_increasing_id())
+        self.replace(keyed.select(*SPEC_COLUMNS), "silver", "silver_specs", bucket_by="vehicle_bronze_id")
 
     def build_gold(self) -> None:
         specs = self.table("silver", "silver_specs")
@@ -133,12 +121,15 @@ class Warehouse:
         self.replace(brand_summary(self.table("gold", "gold_ev_summary")), "gold", "gold_brand_summary")
 
     def publish_views(self, k: int = RANKING_SIZE) -> list[str]:
-        """Create or replace the eleven views over the stored gold tables."""
+        """Create or replace the eleven views in the gold database, where every session of the catalog finds them.
+
+        Returns the view names without their database.
+        """
         gold = self.name("gold", "gold_ev_summary")
         brand = self.name("gold", "gold_brand_summary")
         names = []
         for view, sql in view_definitions(gold, brand, k).items():
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name('gold', view)} AS {sql}")
             names.append(view)
         return names
 
@@ -184,6 +175,7 @@ def refresh(spark: SparkSession, rows: DataFrame, root: str, prefix: str = "ev")
     table from its inputs, so a refresh stopped half-way is repaired by
     running it again.
     """
+    require_rows(require_columns(rows, LISTING_COLUMNS), "staged listing rows")
     wh = Warehouse(spark, root, prefix)
     wh.create_layers()
     wh.load_bronze(rows)
@@ -208,10 +200,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.use_bronze(read_bronze(spark, data_dir))
     wh.build_silver()
     wh.build_gold()
-    names = wh.publish_views()
-    names = wh.publish_views()
-    counts = spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in names))
-    return counts
+    counts = [f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {wh.name('gold', v)}" for v in wh.publish_views()]
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------

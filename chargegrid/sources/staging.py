@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.operators.conform import conform_columns, require_columns
+from chargegrid.operators.conform import MissingColumnsError, conform_columns
+from chargegrid.operators.joins import join_dimension
 from chargegrid.schemas import LISTING_COLUMNS
 
 
@@ -26,37 +27,39 @@ def write_staging_csv(cards: DataFrame, path: str) -> None:
     )
 
 
-def read_staging_csv(spark: SparkSession, path: str, with_lineage: bool = True) -> DataFrame:
+def read_staging_csv(spark: SparkSession, path: str, with_lineage: bool = True, max_columns: int = 64) -> DataFrame:
     """Read staged CSV files by header name, every column as a string.
 
-    Columns are bound by header, not position, so files whose headers are
-    ordered differently still line up; missing columns fail with their
-    names.  ``source_file`` and ``line_no`` (1-based data line within its
-    file) are added for lineage when ``with_lineage`` is set.
+    Each file's own header binds its columns, so files that order them differently
+    line up; a file without one of the sixteen columns (among its first
+    ``max_columns``) stops the read, naming what is missing.  ``source_file`` and
+    ``line_no`` (1-based data line within its file) are added for lineage when
+    ``with_lineage`` is set.
     """
+    cells = [f"cell_{i}" for i in range(max_columns)]
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    if not with_lineage:
-        return require_columns(raw, LISTING_COLUMNS)
-    position = F.monotonically_increasing_id()
-    meta = raw.select(
-        "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-        F.col("_metadata.file_path").alias("_path"),
-        position.alias("_pos"),
+    lines = raw.select(
+        F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("pos")
     )
-    checked = require_columns(meta, LISTING_COLUMNS, keep=["source_file", "_path", "_pos"])
     # With multiLine a file is never split, and a task reads its files one
-    # after another, so a row's line number is its position minus the first
-    # position of its file.  The per-file starts are one row per file.
-    starts = checked.groupBy("_path").agg(F.min("_pos").alias("_start"))
-    numbered = checked.join(F.broadcast(starts), "_path")
-    return numbered.select("source_file", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), *LISTING_COLUMNS)
+    # after another, so a file's header is its lowest position and a row's
+    # line number its distance from there.  Headers are one row per file.
+    headers = lines.groupBy("path").agg(F.min("pos").alias("start"), F.min_by("cells", "pos").alias("header"))
+    wanted = F.array(*[F.lit(c) for c in LISTING_COLUMNS])
+    missing = headers.select(F.explode(F.array_except(wanted, "header")).alias("name")).distinct().collect()
+    if missing:
+        raise MissingColumnsError("missing required columns: " + ", ".join(sorted(r["name"] for r in missing)))
+    rows = join_dimension(lines, headers, "path").where(F.col("pos") > F.col("start"))
+    named = [F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in LISTING_COLUMNS]
+    if not with_lineage:
+        return rows.select(*named)
+    file_name = F.element_at(F.split("path", "/"), -1).alias("source_file")
+    return rows.select(file_name, (F.col("pos") - F.col("start")).alias("line_no"), *named)

@@ -61,9 +61,24 @@ def test_staging_csv_binds_by_header(spark):
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
         fh.write(",".join(reordered) + "\n")
         fh.write(",".join(f"v_{c}" for c in reordered) + "\n")
-    row = read_staging_csv(spark, folder).first()
-    assert row.company == "v_company" and row.price_range == "v_price_range"
-    assert row.source_file == "a.csv" and row.line_no == 1
+    # Another in the usual order, with a column of its own in front.
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("extra," + ",".join(LISTING_COLUMNS) + "\n")
+        fh.write("x," + ",".join(f"v_{c}" for c in LISTING_COLUMNS) + "\n")
+    rows = read_staging_csv(spark, folder).collect()
+    assert sorted((r.source_file, r.line_no) for r in rows) == [("a.csv", 1), ("b.csv", 1)]
+    assert all(r[c] == f"v_{c}" for r in rows for c in LISTING_COLUMNS)
+
+
+def test_csv_stream_stops_at_a_header_in_another_order(spark, tmp_path):
+    from chargegrid.streaming.sources import folder_stream, run_to_end
+
+    # A made-up file that holds the two columns the other way round.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("model,company\nOne,Ada\n")
+    stream = folder_stream(spark, str(tmp_path / "in"), "company string, model string", "csv")
+    with pytest.raises(Exception, match="(?i)header"):
+        run_to_end(stream.writeStream.foreachBatch(lambda batch, _: batch.collect()), str(tmp_path / "ck"))
 
 
 def test_html_files_as_pages(spark):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chargegrid.operators.conform import MissingColumnsError
 from chargegrid.plans.gold import BRAND_COLUMNS, brand_summary, gold_rows
-from chargegrid.plans.incremental import IncrementalWarehouse, id_boundaries
+from chargegrid.plans.incremental import IncrementalWarehouse, id_bounds
+from chargegrid.plans.silver import silver_specs, vehicles
 from chargegrid.plans.warehouse import refresh
 from chargegrid.sources.tables import read_bronze, read_listing_rows
 
@@ -18,8 +19,10 @@ def test_refresh_twice_gives_same_audit(spark, sf001):
     first = sorted(map(tuple, refresh(spark, rows, root, prefix="twice").collect()))
     second = sorted(map(tuple, refresh(spark, rows, root, prefix="twice").collect()))
     assert first == second
-    views = {r.viewName for r in spark.sql("SHOW VIEWS").collect()}
-    assert {"vw_top_value_evs", "vw_ev_analytics", "vw_brand_averages"} <= views
+    other = spark.newSession()
+    views = [r.viewName for r in other.sql("SHOW VIEWS IN twice_gold").collect() if not r.isTemporary]
+    assert len(views) == 11
+    assert all(other.table(f"twice_gold.{view}").limit(1).count() == 1 for view in views)
 
 
 def test_refresh_stops_before_writing_on_missing_columns(spark, sf001):
@@ -28,20 +31,26 @@ def test_refresh_stops_before_writing_on_missing_columns(spark, sf001):
     with pytest.raises(MissingColumnsError) as err:
         refresh(spark, rows, root, prefix="bad")
     assert "price_raw" in str(err.value) and "towing" in str(err.value)
-    assert not spark.catalog.tableExists("bad_bronze.bronze_table")
+    assert not spark.catalog.databaseExists("bad_bronze")
 
 
-def test_incremental_equals_full_rebuild_and_resumes(spark, sf001):
+def test_incremental_takes_in_rows_added_later(spark, sf001):
     bronze = read_bronze(spark, sf001)
     root = tempfile.mkdtemp(prefix="inc-")
-    bounds = id_boundaries(bronze, 5)
-    wh = IncrementalWarehouse(spark, root)
-    # Run the first two batches only, as if the job stopped, then resume.
-    for batch, hi in enumerate(bounds[:2]):
-        lo = bounds[batch - 1] if batch else None
-        cond = F.col("id") <= hi if lo is None else (F.col("id") > lo) & (F.col("id") <= hi)
-        wh.apply_batch(batch, bronze.where(cond))
-    assert wh.done(0) and wh.done(1) and not wh.done(2)
-    got = IncrementalWarehouse(spark, root).run(bronze, bounds).select(*BRAND_COLUMNS[1:])
-    full = brand_summary(gold_rows(bronze)).select(*BRAND_COLUMNS[1:])
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    middle = id_bounds(bronze, 2)[0]
+    IncrementalWarehouse(spark, root).run(bronze.where(F.col("id") <= middle), batches=2)
+    warehouse = IncrementalWarehouse(spark, root)
+    got = warehouse.run(bronze)
+    assert warehouse.progress()[0] == 3
+
+    def same(a, b):
+        assert a.count() == b.count()
+        assert a.exceptAll(b).isEmpty()
+
+    full = gold_rows(bronze)
+    same(got.select(*BRAND_COLUMNS[1:]), brand_summary(full).select(*BRAND_COLUMNS[1:]))
+    same(warehouse.table("gold").select(*full.columns), full)
+    specs = silver_specs(bronze, with_ids=False)
+    same(warehouse.table("specs").select(*specs.columns), specs)
+    assert warehouse.table("specs").select("spec_id").distinct().count() == specs.count()
+    same(warehouse.table("vehicles").select(*vehicles(bronze).columns), vehicles(bronze))
