@@ -95,13 +95,30 @@ def fold(c) -> Column:
 
     Lower-cases, replaces each composed character by its base character
     (canonical decomposition) and drops any remaining combining marks, so
-    ``Škyra``, ``SKYRA`` and ``skyra`` share one key.  Runs as three native
-    string expressions.  Precomposed Hangul syllables keep their composed
-    form (their decomposition is several letters, not letter plus marks).
+    ``Škyra``, ``SKYRA`` and ``skyra`` share one key.  Hangul syllables are
+    spelled out in their letters, as canonical decomposition does.
     """
     src, dst = _accent_translation()
     lowered = F.lower(_col(c))
-    return F.regexp_replace(F.translate(lowered, src, dst), r"\p{M}+", "")
+    spelled = F.when(lowered.rlike("[가-힣]"), _hangul_letters(lowered)).otherwise(lowered)
+    return F.regexp_replace(F.translate(spelled, src, dst), r"\p{M}+", "")
+
+
+def _hangul_letters(text: Column) -> Column:
+    """Each Hangul syllable as its letters: 19 initials by 21 vowels by 28 finals, the first final being none."""
+    initials, vowels, finals = ("".join(chr(first + i) for i in range(n)) for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+    def letters(char: Column) -> Column:
+        place = F.ascii(char) - 0xAC00
+        final = place % 28
+        spelled = F.concat(
+            F.lit(initials).substr(F.floor(place / 588).cast("int") + 1, F.lit(1)),
+            F.lit(vowels).substr(F.floor(place % 588 / 28).cast("int") + 1, F.lit(1)),
+            F.when(final > 0, F.lit(finals).substr(final, F.lit(1))).otherwise(""),
+        )
+        return F.when(char.between("가", "힣"), spelled).otherwise(char)
+
+    return F.array_join(F.transform(F.split(text, ""), letters), "")
 
 
 def fold_py(value: str | None) -> str | None:

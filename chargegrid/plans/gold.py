@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chargegrid.functions.metrics import with_metrics
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.plans.silver import MEASURES, model_key, parsed_sources, vehicle_spec_pairs, vehicles
+from chargegrid.sources.layers import built_table
 from chargegrid.sources.tables import read_bronze
 from chargegrid.plans import sqltext as _q
 from chargegrid.plans.silver import vehicle_spec_pairs_sql
@@ -147,12 +148,12 @@ def gold_for(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold_ev_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold vehicle summary, with ``ev_id``, built from ``bronze_listings``."""
-    return with_ev_ids(gold_for(spark, data_dir)).select(*GOLD_COLUMNS)
+    return built_table(with_ev_ids(gold_for(spark, data_dir)).select(*GOLD_COLUMNS), "gold", "gold_ev_summary")
 
 
 def build_gold_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-brand summary built from ``bronze_listings``."""
-    return brand_summary(brand_counts(read_bronze(spark, data_dir)))
+    return built_table(brand_summary(brand_counts(read_bronze(spark, data_dir))), "gold", "gold_brand_summary")
 
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------

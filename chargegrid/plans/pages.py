@@ -9,6 +9,8 @@ from chargegrid.operators.conform import clean_cells, require_rows
 from chargegrid.operators.extract import card_errors, extract_cards, label_column, listing_cards, page_card_counts
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.schemas import LISTING_COLUMNS
+from chargegrid.session import scratch_path, stored
+from chargegrid.sources.staging import write_staging_csv
 from chargegrid.sources.tables import read_pages
 
 CARD_KEY = ["page_id", "item_pos"]
@@ -17,10 +19,12 @@ CARD_KEY = ["page_id", "item_pos"]
 def scrape_pages_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing card of the stored pages as a staging row (page_id, item_pos, 16 columns).
 
-    Fails before anything is written when no page yields a card.  Use
-    :func:`chargegrid.sources.staging.write_staging_csv` to write the file.
+    The rows are also written as the staging CSV in the shared checkpoint folder.  When no page
+    yields a card the job fails and no CSV is written.
     """
-    return listing_cards(read_pages(spark, data_dir))
+    cards = stored(listing_cards(read_pages(spark, data_dir)), "cards")
+    write_staging_csv(require_rows(cards, "stored listing pages"), scratch_path(spark, "staging"))
+    return cards
 
 
 def scrape_to_staging_file(pages: DataFrame, path: str) -> DataFrame:
@@ -30,8 +34,6 @@ def scrape_to_staging_file(pages: DataFrame, path: str) -> DataFrame:
     no card is found, and failing cards are returned for reporting while the
     rest are written.
     """
-    from chargegrid.sources.staging import write_staging_csv
-
     cards = extract_cards(pages).persist()
     kept = cards.where(F.col("has_anchor") & F.col("error").isNull())
     require_rows(kept, "stored listing pages")

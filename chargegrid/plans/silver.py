@@ -23,6 +23,7 @@ from chargegrid.operators.joins import join_dimension
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.operators.pairs import pair_join
 from chargegrid.schemas import MEASURES
+from chargegrid.sources.layers import built_table
 from chargegrid.sources.tables import read_bronze
 from chargegrid.plans import sqltext as _q
 
@@ -142,27 +143,28 @@ def silver_specs(
 
 def build_silver_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manufacturer dimension built from ``bronze_listings``."""
-    return manufacturers(read_bronze(spark, data_dir)).select("manufacturer_id", "manufacturer_name")
+    return built_table(manufacturers(read_bronze(spark, data_dir)).drop("company_key"), "silver", "silver_manufacturer")
 
 
 def build_silver_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle table built from ``bronze_listings``."""
-    return vehicles(read_bronze(spark, data_dir))
+    return built_table(vehicles(read_bronze(spark, data_dir)), "silver", "silver_vehicle")
 
 
 def build_silver_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specifications matched on model name alone (the warehouse's standard link)."""
-    return silver_specs(read_bronze(spark, data_dir), link="model")
+    return built_table(silver_specs(read_bronze(spark, data_dir), link="model"), "silver", "silver_specs")
 
 
 def build_silver_specs_row_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specifications from each vehicle's own bronze row: linear, no join on names."""
-    return silver_specs(read_bronze(spark, data_dir), link="row")
+    return built_table(silver_specs(read_bronze(spark, data_dir), link="row"), "silver", "silver_specs")
 
 
 def build_silver_specs_digit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-name specifications with the price parser that keeps every digit."""
-    return silver_specs(read_bronze(spark, data_dir), link="model", price_parser="digits")
+    specs = silver_specs(read_bronze(spark, data_dir), link="model", price_parser="digits")
+    return built_table(specs, "silver", "silver_specs")
 
 
 # -- the same rules in DuckDB SQL, for the test-suite --------------------------

@@ -14,9 +14,7 @@ one sort.  A refresh that joins them once is cheaper without it.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.functions.text import fold
@@ -30,9 +28,9 @@ from chargegrid.operators.pairs import pair_join
 from chargegrid.plans.silver import measure_columns, model_key, parsed_sources
 from chargegrid.schemas import LISTING_COLUMNS
 from chargegrid.session import scratch_path
+from chargegrid.sources.layers import Layers
 from chargegrid.sources.tables import read_bronze, read_listing_rows
 
-LAYERS = ("bronze", "silver", "gold")
 AUDIT_TABLES = [
     ("bronze", "bronze_table"),
     ("silver", "silver_manufacturer"),
@@ -43,47 +41,8 @@ AUDIT_TABLES = [
 ]
 
 
-class Warehouse:
-    """Tables of one warehouse: ``<prefix>_<layer>.<table>`` stored under ``root``."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "ev", buckets: int | None = None, bucketed: bool = False
-    ):
-        self.spark = spark
-        self.root = root
-        self.prefix = prefix
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.bucketed = bucketed
-        self.counts: dict[tuple[str, str], int] = {}
-
-    def database(self, layer: str) -> str:
-        return f"{self.prefix}_{layer}"
-
-    def name(self, layer: str, table: str) -> str:
-        return f"{self.database(layer)}.{table}"
-
-    def create_layers(self) -> None:
-        """Create any missing layer database (safe to repeat)."""
-        for layer in LAYERS:
-            location = os.path.join(self.root, layer)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{location}'")
-
-    def replace(self, df: DataFrame, layer: str, table: str, bucket_by: str | None = None) -> int:
-        """Replace a table with ``df``; returns the row count observed during the write."""
-        obs = Observation(f"{layer}_{table}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        path = os.path.join(self.root, layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
-        writer = observed.write.mode("overwrite").format("parquet").option("path", path)
-        if bucket_by and self.bucketed:
-            writer = writer.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
-        writer.saveAsTable(self.name(layer, table))
-        rows = int(obs.get["rows"])
-        self.counts[(layer, table)] = rows
-        return rows
-
-    def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+class Warehouse(Layers):
+    """The steps of a refresh, each replacing its tables."""
 
     # -- steps ---------------------------------------------------------------
 

@@ -12,7 +12,7 @@ from chargegrid.sources.tables import read_bronze, read_listing_rows
 
 def test_quantiles_within_rank_tolerance(spark, sf001):
     gold = gold_rows(read_bronze(spark, sf001))
-    got = {(r["class"], r.q): r.price for r in price_quantile_rows(gold).collect()}
+    got = {(r["class"], r.q): r.price for r in price_quantile_rows(gold.withColumn("pairs", F.lit(1))).collect()}
     prices = {}
     for r in gold.where(F.col("price_gbp").isNotNull()).select("class", "price_gbp").collect():
         prices.setdefault(r["class"], []).append(r.price_gbp)
@@ -33,7 +33,7 @@ def test_quantiles_exact_for_small_groups(spark):
     # A made-up class with 7 prices and one with 250.
     rows = [("tiny", p) for p in [5, 1, 4, 2, 3, 7, 6]] + [("big", p) for p in range(250)]
     gold = spark.createDataFrame(rows, "class string, price_gbp int")
-    got = {(r["class"], r.q): r.price for r in price_quantile_rows(gold).collect()}
+    got = {(r["class"], r.q): r.price for r in price_quantile_rows(gold.withColumn("pairs", F.lit(1))).collect()}
     assert [got[("tiny", q)] for q in QUANTILES] == [2, 4, 6, 7]
     assert abs(got[("big", 0.5)] - 124) <= 3
 

@@ -89,3 +89,14 @@ def test_strict_parsing_raises_on_overflow(spark):
     assert df.select(parse_int_measure("v")).first()[0] is None
     with pytest.raises(PySparkException):
         df.select(parse_int_measure("v", strict=True)).collect()
+
+
+def test_fold_spells_out_hangul(spark):
+    import unicodedata
+
+    from chargegrid.functions.text import fold
+
+    names = ["현대 Ioniq", "각", "가", "힣é"]
+    got = spark.createDataFrame([(n,) for n in names], "name string").select(fold("name")).collect()
+    plain = [unicodedata.normalize("NFD", n.lower()).replace("\u0301", "") for n in names]
+    assert [r[0] for r in got] == plain

@@ -112,3 +112,12 @@ def test_scrape_fails_before_writing_when_no_card(spark):
     with pytest.raises(EmptyInputError):
         scrape_to_staging_file(pages, target)
     assert not os.path.exists(target)
+
+
+def test_build_jobs_replace_their_table_and_record_its_rows(spark, sf001):
+    from chargegrid.plans.silver import build_silver_manufacturer
+
+    built = build_silver_manufacturer(spark, sf001)
+    assert sorted(spark.table("build_silver.silver_manufacturer").collect()) == sorted(built.collect())
+    properties = spark.sql("SHOW TBLPROPERTIES build_silver.silver_manufacturer").collect()
+    assert ("row_count", str(built.count())) in [tuple(r) for r in properties]
