@@ -221,8 +221,8 @@ def spec_completeness_rows(bronze: DataFrame) -> DataFrame:
 
 
 def preview_rows(bronze: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows, unchanged, for a manual look (the lowest ids, so it is repeatable)."""
-    return bronze.orderBy("id").limit(n)
+    """Any ``n`` rows, unchanged, for a manual look; reads no more of the table than they need."""
+    return bronze.limit(n)
 
 
 # -- jobs over a data folder -------------------------------------------------
@@ -377,5 +377,3 @@ SPEC_COMPLETENESS_SQL = "\nUNION ALL ".join(
     f"WHERE NOT {_q.blank('b.company')} GROUP BY m.manufacturer_name"
     for c in LISTING_COLUMNS if c != "company"
 )
-
-PREVIEW_TABLE_SQL = "SELECT * FROM bronze_listings ORDER BY id LIMIT 5"

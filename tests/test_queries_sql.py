@@ -54,7 +54,6 @@ CASES = [
     ("quality", "exact_duplicate_rows", "EXACT_DUPLICATE_ROWS_SQL"),
     ("quality", "repeated_bronze_listings", "REPEATED_BRONZE_LISTINGS_SQL"),
     ("quality", "spec_completeness", "SPEC_COMPLETENESS_SQL"),
-    ("quality", "preview_table", "PREVIEW_TABLE_SQL"),
     ("approx", "approx_heavy_models", "APPROX_HEAVY_MODELS_SQL"),
     ("warehouse", "refresh_warehouse", "REFRESH_WAREHOUSE_SQL"),
     ("warehouse", "publish_views", "PUBLISH_VIEWS_SQL"),
@@ -96,3 +95,14 @@ ODD_CASES = [c for c in CASES if c[0] in ("silver", "gold", "history", "quality"
 @pytest.mark.parametrize("module,fn,sql_name", ODD_CASES, ids=[c[1] for c in ODD_CASES])
 def test_query_matches_sql_on_odd_rows(spark, odd, module, fn, sql_name):
     _check(spark, odd, f"chargegrid.plans.{module}", fn, sql_name)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_preview_shows_five_rows_of_the_table(spark, folder, request):
+    from chargegrid.plans.quality import preview_table
+    from chargegrid.sources.tables import read_bronze
+
+    data_dir = request.getfixturevalue(folder)
+    shown = preview_table(spark, data_dir)
+    assert shown.count() == 5
+    assert shown.exceptAll(read_bronze(spark, data_dir)).isEmpty()
