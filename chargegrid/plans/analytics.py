@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid.operators.joins import join_dimension
-from chargegrid.plans.gold import brand_counts, brand_summary, gold_counts, gold_for, pairs_mean
+from chargegrid.operators.pairs import pair_join
+from chargegrid.plans.gold import brand_counts, brand_summary, gold_counts, pairs_mean
+from chargegrid.plans.silver import model_key, parsed_sources, vehicles
+from chargegrid.session import stored
 from chargegrid.sources.tables import read_bronze
 
 
@@ -87,21 +90,31 @@ def class_price_median_rows(counts: DataFrame) -> DataFrame:
     )
 
 
-def price_outlier_rows(gold: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Rows whose price is more than ``threshold`` population deviations from the class mean.
+def price_outlier_rows(bronze: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Gold rows whose price is more than ``threshold`` population deviations from the class mean.
 
-    Class statistics are aggregated first and joined back (broadcast when
-    the number of classes is small), so no class is gathered in one task.
+    Mean and deviation come from counted prices.  Only source rows priced outside the narrowest
+    bounds of any class are then paired with their vehicles.
     """
-    priced = gold.where(F.col("price_gbp").isNotNull())
-    stats = priced.groupBy("class").agg(F.avg("price_gbp").alias("mean"), F.stddev_pop("price_gbp").alias("sd"))
-    stats = stats.where(F.col("sd") > 0).withColumnRenamed("class", "stats_class")
-    joined = join_dimension(priced, stats, priced["class"].eqNullSafe(stats["stats_class"]))
+    priced = gold_counts(bronze, ["class"], ["price_gbp"]).where(F.col("price_gbp").isNotNull())
+    prices = priced.groupBy("class", "price_gbp").agg(F.sum("pairs").alias("n"))
+    group, price, n = Window.partitionBy("class"), F.col("price_gbp").cast("double"), F.col("n")
+    prices = prices.withColumn("mean", F.sum(price * n).over(group) / F.sum(n).over(group))
+    deviation = F.sqrt(F.sum(n * (price - F.col("mean")) ** 2) / F.sum(n)).alias("sd")
+    stats = prices.groupBy(F.col("class").alias("stats_class"), "mean").agg(deviation).where(F.col("sd") > 0)
+    stats = stored(stats, "class-prices")
+    reach = threshold * F.col("sd")
+    low, high = stats.agg(F.max(F.col("mean") - reach), F.min(F.col("mean") + reach)).first()
+
+    sources = parsed_sources(bronze).select("source_bronze_id", "model_key", "price_gbp")
+    sources = sources.where((F.col("price_gbp") <= F.lit(low)) | (F.col("price_gbp") >= F.lit(high)))
+    vehicle = vehicles(bronze).withColumn("model_key", model_key("model_name"))
+    vehicle = join_dimension(vehicle, stats, vehicle["class"].eqNullSafe(stats["stats_class"]))
     z = (F.col("price_gbp") - F.col("mean")) / F.col("sd")
-    return joined.select(
-        "vehicle_bronze_id", "source_bronze_id", "class", "manufacturer_name", "model_name", "price_gbp",
-        z.alias("z_score"),
-    ).where(F.abs(F.col("z_score")) > threshold)
+    return pair_join(vehicle, sources, "model_key").select(
+        F.col("bronze_id").alias("vehicle_bronze_id"), "source_bronze_id", "class", "manufacturer_name", "model_name",
+        "price_gbp", z.alias("z_score"),
+    ).where(F.abs("z_score") > threshold)
 
 
 def cheapest_per_brand_rows(gold: DataFrame) -> DataFrame:
@@ -174,7 +187,7 @@ def class_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows priced more than three standard deviations from their segment's mean."""
-    return price_outlier_rows(gold_for(spark, data_dir))
+    return price_outlier_rows(read_bronze(spark, data_dir))
 
 
 def cheapest_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
