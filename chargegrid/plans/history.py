@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions.parse import parse_price
+from chargegrid.functions.normalize import normalize_class, normalize_drivetrain
+from chargegrid.functions.parse import parse_measure, parse_price, parse_seat
 from chargegrid.functions.text import clean_cell, fold
+from chargegrid.operators.conform import clean_cells
 from chargegrid.operators.joins import join_dimension
 from chargegrid.operators.sequence import with_neighbors
+from chargegrid.schemas import LISTING_COLUMNS, MEASURES
 from chargegrid.sources.tables import read_listing_rows
 
 KEY = ["company_key", "model_key"]
@@ -66,20 +69,110 @@ def _hour(c: str = "scraped_at"):
 
 
 def price_history_rows(rows: DataFrame) -> DataFrame:
-    """Runs of equal consecutive prices per key as validity intervals."""
-    obs = with_neighbors(observations(rows), KEY, OBS_ORDER, ["price_gbp"], _hour(), position="pos")
-    starts = obs.where(~F.col("has_prev") | (F.col("prev_price_gbp") != F.col("price_gbp")))
-    starts = starts.select(*KEY, *OBS_ORDER, "price_gbp", "pos", "pos_total")
-    linked = with_neighbors(starts, KEY, OBS_ORDER, ["scraped_at", "pos"], _hour(), prefix_next="next_start_")
-    return linked.select(
+    """Runs of equal consecutive prices per key as validity intervals.
+
+    A key's timeline is cut into hours, so a popular model is spread over many tasks.  Every hour is
+    summed up in one row; one pass over those tells each hour which price it continues and where the
+    next run after it starts.
+    """
+    hour_key = [*KEY, "hour"]
+    hour = Window.partitionBy(*hour_key)
+    in_order = hour.orderBy(*OBS_ORDER)
+    price = F.col("price_gbp")
+    placed = observations(rows).withColumn("hour", _hour()).select(
+        "*", F.lag(price).over(in_order).alias("before"), F.row_number().over(in_order).alias("place")
+    )
+    changed = F.col("before") != price
+    start = F.struct("place", "scraped_at")
+    hours = placed.groupBy(*hour_key).agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min(start).alias("first"),
+        F.min_by(price, "place").alias("first_price"),
+        F.max_by(price, "place").alias("last_price"),
+        F.min(F.when(changed, start)).alias("first_change"),
+    )
+    forward = Window.partitionBy(*KEY).orderBy("hour")
+    carried = hours.select(
+        "*", F.lag("last_price").over(forward).alias("carried"), (F.sum("size").over(forward) - F.col("size")).alias("offset")
+    )
+    continues = F.col("carried") == F.col("first_price")
+    opening = F.when(continues, F.col("first_change")).otherwise(F.col("first"))
+    opening = F.when(opening.isNotNull(), F.struct((F.col("offset") + opening["place"]).alias("pos"), opening["scraped_at"].alias("at")))
+    # Backwards, the nearest later run is the last one seen, which needs a single pass.
+    later = Window.partitionBy(*KEY).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    linked = carried.withColumn("opening", opening).select(
+        *hour_key, "carried", "offset",
+        F.last("opening", ignorenulls=True).over(later).alias("next_run"),
+        F.sum("size").over(Window.partitionBy(*KEY)).alias("total"),
+    )
+    starts = placed.where(F.col("before").isNull() | changed).withColumn("next_here", F.lead(start).over(in_order))
+    first_of_run = F.col("before").isNotNull() | F.col("carried").isNull() | (F.col("carried") != price)
+    here, after = F.col("next_here"), F.col("next_run")
+    end = F.coalesce(F.col("offset") + here["place"], after["pos"], F.col("total") + 1)
+    return starts.join(linked, hour_key).where(first_of_run).select(
         *KEY,
         "price_gbp",
         F.col("scraped_at").alias("valid_from"),
-        F.col("next_start_scraped_at").alias("valid_to"),
-        (F.coalesce(F.col("next_start_pos"), F.col("pos_total")) - F.col("pos")).alias("observations"),
+        F.coalesce(here["scraped_at"], after["at"]).alias("valid_to"),
+        (end - F.col("offset") - F.col("place")).alias("observations"),
     )
 
 
+def brand_price_index_rows(rows: DataFrame) -> DataFrame:
+    """Monthly mean price per manufacturer, weighted by how long each price was valid, and its index.
+
+    An interval counts in every calendar month it touches with the part that lies there; the price
+    still valid ends at the latest scrape of all rows.  The index is 100 in a manufacturer's first month.
+    """
+    end = F.coalesce("valid_to", rows.agg(F.max("scraped_at")).scalar())
+    spans = price_history_rows(rows).select("company_key", "price_gbp", "valid_from", end.alias("valid_end"))
+    first, last = F.trunc("valid_from", "month"), F.trunc("valid_end", "month")
+    months = spans.withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    clock = dict(rows.dtypes)["scraped_at"]
+    starts = F.greatest("valid_from", F.col("month").cast(clock))
+    ends = F.least("valid_end", F.add_months("month", 1).cast(clock))
+    parts = months.select("company_key", "month", "price_gbp", F.timestamp_diff("MICROSECOND", starts, ends).alias("part"))
+    part = F.col("part").cast("decimal(20,0)")
+    # Whole microseconds add up exactly, whatever the order of the rows.
+    sums = parts.groupBy("company_key", "month").agg(
+        F.sum(part).cast("double").alias("valid"), F.sum(part * F.col("price_gbp")).cast("double").alias("weighted")
+    )
+    means = sums.where(F.col("valid") > 0).withColumn("avg_price_gbp", F.col("weighted") / F.col("valid"))
+    base = F.first("avg_price_gbp").over(Window.partitionBy("company_key").orderBy("month"))
+    return means.withColumn("base", base).select(
+        "company_key",
+        "month",
+        (F.col("valid") / 86_400_000_000).alias("valid_days"),
+        "avg_price_gbp",
+        F.when(F.col("base") != 0, F.col("avg_price_gbp") / F.col("base") * 100).alias("price_index"),
+    )
+
+
+def model_catalogue_rows(rows: DataFrame) -> DataFrame:
+    """One row per manufacturer and model: first and last sighting, files, latest known specifications.
+
+    Each specification comes from the latest row that states it, so a later row with gaps erases nothing.
+    """
+    keyed = keyed_rows(rows).where(F.col("company_key").isNotNull() & F.col("model_key").isNotNull())
+    cleaned = clean_cells(keyed, LISTING_COLUMNS)
+    specs = {
+        "manufacturer_name": F.col("company"),
+        "model_name": F.col("model"),
+        "drivetrain": normalize_drivetrain("drivetrain"),
+        "class": normalize_class("class"),
+        "seat": parse_seat("seat"),
+        **{name: parse_measure(source, kind) for name, source, kind in MEASURES if name != "price_per_mile"},
+    }
+    typed = cleaned.select(*KEY, *OBS_ORDER, *[c.alias(f"known_{name}") for name, c in specs.items()])
+    latest = [
+        F.max_by(f"known_{name}", F.when(F.col(f"known_{name}").isNotNull(), F.struct(*OBS_ORDER))).alias(name)
+        for name in specs
+    ]
+    names, measures = latest[:2], latest[2:]
+    seen = [F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen")]
+    return typed.groupBy(*KEY).agg(*names, *seen, F.countDistinct("source_file").alias("files"), *measures)
+
+
 def price_change_rows(rows: DataFrame) -> DataFrame:
     obs = with_neighbors(observations(rows), KEY, OBS_ORDER, ["price_gbp"], _hour())
     changed = obs.where(F.col("has_prev") & (F.col("prev_price_gbp") != F.col("price_gbp")))
@@ -196,6 +289,16 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history_rows(read_listing_rows(spark, data_dir))
 
 
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per manufacturer, each price weighted by the days it was valid."""
+    return brand_price_index_rows(read_listing_rows(spark, data_dir))
+
+
+def model_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every manufacturer's models with first and last sighting and latest known specifications."""
+    return model_catalogue_rows(read_listing_rows(spark, data_dir))
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change between consecutive observations of a manufacturer and model."""
     return price_change_rows(read_listing_rows(spark, data_dir))
