@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from chargegrid.operators.conform import clean_cells, require_rows
 from chargegrid.operators.extract import card_errors, extract_cards, label_column, listing_cards, page_card_counts
+from chargegrid.operators.joins import join_dimension
 from chargegrid.operators.keys import with_dense_id
 from chargegrid.schemas import LISTING_COLUMNS
 from chargegrid.session import scratch_path, stored
+from chargegrid.sources.layers import built_table
 from chargegrid.sources.staging import write_staging_csv
 from chargegrid.sources.tables import read_pages
 
@@ -105,11 +107,44 @@ def page_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def newest_fetches(pages: DataFrame) -> DataFrame:
+    """Per address, the successful fetch with the latest time (ties to the greater page_id)."""
+    ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    newest = F.max(F.struct("fetched_at", "page_id")).alias("newest")
+    return ok.groupBy("url").agg(newest).select("url", "newest.page_id", "newest.fetched_at")
+
+
 def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest successful fetch of every address (ties to the greater page_id)."""
-    ok = read_pages(spark, data_dir).where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    best = F.max_by(F.struct("page_id", "fetched_at"), F.struct("fetched_at", "page_id"))
-    return ok.groupBy("url").agg(best.alias("b")).select("url", "b.page_id", "b.fetched_at")
+    """The newest successful fetch of every page address."""
+    return newest_fetches(read_pages(spark, data_dir))
+
+
+def newest_cards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cards of each address's newest successful fetch, and the cards among them that failed.
+
+    The newest fetches are picked before any page is parsed, so stale bodies are never read into Python.
+    """
+    newest = newest_fetches(pages)
+    bodies = join_dimension(pages.select("page_id", "html"), newest.select("page_id"), "page_id", "left_semi")
+    cards = stored(extract_cards(bodies, with_pairs=False), "cards")
+    kept = cards.where(F.col("has_anchor") & F.col("error").isNull())
+    placed = join_dimension(kept, newest, "page_id")
+    return (
+        placed.select("url", "page_id", "fetched_at", "item_pos", *LISTING_COLUMNS),
+        cards.where(F.col("error").isNotNull()).select("page_id", "item_pos", "error"),
+    )
+
+
+def page_extraction_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rebuilt from only the newest successful fetch of every page address.
+
+    The cards replace the staged listings (``build_bronze.staged_listings``) and failing cards are kept
+    in ``build_bronze.failed_cards``.  When no page yields a card the job fails and writes neither.
+    """
+    cards, failed = newest_cards(read_pages(spark, data_dir))
+    require_rows(cards, "the newest fetches")
+    built_table(failed, "bronze", "failed_cards")
+    return built_table(cards, "bronze", "staged_listings")
 
 
 LATEST_PAGE_PER_URL_SQL = """

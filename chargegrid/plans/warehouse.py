@@ -21,6 +21,7 @@ from chargegrid.functions.text import fold
 from chargegrid.operators.conform import require_columns, require_rows
 from chargegrid.plans.bronze import bronze_from_listing_rows
 from chargegrid.plans.gold import GOLD_ATTRIBUTES, brand_summary
+from chargegrid.plans.pages import scrape_to_staging_file
 from chargegrid.plans.silver import SPEC_COLUMNS, manufacturers, vehicles
 from chargegrid.plans.views import RANKINGS, RANGE_VS_PRICE_COLUMNS, RANKING_SIZE
 from chargegrid.functions.metrics import with_metrics
@@ -29,7 +30,8 @@ from chargegrid.plans.silver import measure_columns, model_key, parsed_sources
 from chargegrid.schemas import LISTING_COLUMNS
 from chargegrid.session import scratch_path
 from chargegrid.sources.layers import Layers
-from chargegrid.sources.tables import read_bronze, read_listing_rows
+from chargegrid.sources.staging import read_staging_csv
+from chargegrid.sources.tables import read_bronze, read_listing_rows, read_pages
 
 AUDIT_TABLES = [
     ("bronze", "bronze_table"),
@@ -152,6 +154,22 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(spark, read_listing_rows(spark, data_dir), root)
 
 
+def pages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from stored pages to published views: staging file, bronze, silver, gold, views.
+
+    Returns the published brand averages with each manufacturer's folded name as ``company_key``.
+    Failing cards are kept in ``pages_bronze.failed_cards``; the job stops before its first write when no
+    page yields a card, and at the first step that fails.
+    """
+    folder = scratch_path(spark, "staging")
+    failed = scrape_to_staging_file(read_pages(spark, data_dir), folder)
+    root = scratch_path(spark, "warehouse")
+    refresh(spark, read_staging_csv(spark, folder), root, prefix="pages")
+    wh = Warehouse(spark, root, prefix="pages")
+    wh.replace(failed, "bronze", "failed_cards")
+    return wh.table("gold", "vw_brand_averages").select(fold("manufacturer_name").alias("company_key"), "*")
+
+
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from ``bronze_listings``, publish the eleven views, and count each view's rows."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"), prefix="pub")
