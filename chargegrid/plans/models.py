@@ -1,4 +1,7 @@
-"""Learned models over the gold vehicle summary (Spark MLlib, trained on the cluster).
+"""Learned models over the vehicles and their own measures (Spark MLlib, trained on the cluster).
+
+Every vehicle takes part once, with the measures of its own listing: the gold summary's further rows
+repeat these values for each listing of the same model name, which would weigh popular models by their square.
 
 * ``vehicle_spec_clusters``: k-means on standardised range, battery,
   efficiency, weight, acceleration and price.
@@ -22,8 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.operators.joins import join_dimension
-from chargegrid.plans.gold import gold_for
+from chargegrid.plans.gold import gold_rows
+from chargegrid.plans.silver import model_key
 from chargegrid.schemas import SEGMENT_NAMES
+from chargegrid.sources.tables import read_bronze
 
 ID = ["vehicle_bronze_id", "source_bronze_id", "manufacturer_name", "model_name"]
 CLUSTER_FEATURES = ["range_miles", "battery_kwh", "efficiency_whpm", "weight_kg", "zero_to_sixty_sec", "price_gbp"]
@@ -48,10 +53,15 @@ def spec_cluster_rows(gold: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     return model.transform(complete).select(*ID, F.col("cluster").cast("int").alias("cluster"), *CLUSTER_FEATURES)
 
 
-def price_model_rows(gold: DataFrame, seed: int = 11) -> tuple[DataFrame, float]:
-    """Scores for every row and the model's root-mean-square error on held-out rows."""
+def price_model_rows(gold: DataFrame) -> DataFrame:
+    """A predicted price for every row, from a model trained on the rows not ``held_out``.
+
+    A fifth of all model names is held out whole, so no listing of a model that the training saw can
+    flatter the error measured on them.
+    """
     data = _as_double(gold, PRICE_FEATURES).withColumn("label", F.col("price_gbp").cast("double"))
     data = data.withColumn("segment", F.coalesce(F.col("class"), F.lit("unknown")))
+    data = data.withColumn("held_out", F.pmod(F.xxhash64(model_key("model_name")), F.lit(5)) == 0)
     filled = [f"{c}_f" for c in PRICE_FEATURES]
     pipeline = Pipeline(
         stages=[
@@ -62,12 +72,8 @@ def price_model_rows(gold: DataFrame, seed: int = 11) -> tuple[DataFrame, float]
             LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted_price", regParam=0.1),
         ]
     )
-    labelled = data.where(F.col("label") > 0)
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = pipeline.fit(train)
-    held = model.transform(test).agg(F.sqrt(F.avg((F.col("predicted_price") - F.col("label")) ** 2)).alias("rmse")).first()
-    scored = model.transform(data).select(*ID, "class", "price_gbp", F.round("predicted_price", 2).alias("predicted_price"))
-    return scored, float(held["rmse"]) if held["rmse"] is not None else float("nan")
+    model = pipeline.fit(data.where((F.col("label") > 0) & ~F.col("held_out")))
+    return model.transform(data).select(*ID, "class", "price_gbp", F.round("predicted_price", 2).alias("predicted_price"), "held_out")
 
 
 def segment_classifier_rows(gold: DataFrame, seed: int = 5) -> DataFrame:
@@ -121,21 +127,25 @@ def imputation_rows(gold: DataFrame) -> DataFrame:
 # -- jobs over a data folder -------------------------------------------------
 
 
+def _vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold_rows(read_bronze(spark, data_dir), link="row")
+
+
 def vehicle_spec_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold rows grouped into clusters of similar specifications and price."""
-    return spec_cluster_rows(gold_for(spark, data_dir))
+    """Vehicles grouped into clusters of similar specifications and price."""
+    return spec_cluster_rows(_vehicles(spark, data_dir))
 
 
 def price_from_specs_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gold row scored by a price model trained on its specifications."""
-    return price_model_rows(gold_for(spark, data_dir))[0]
+    """Every vehicle scored by a price model trained on specifications."""
+    return price_model_rows(_vehicles(spark, data_dir))
 
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted market segment for the gold rows whose segment is missing."""
-    return segment_classifier_rows(gold_for(spark, data_dir))
+    """Predicted market segment for the vehicles whose segment is missing."""
+    return segment_classifier_rows(_vehicles(spark, data_dir))
 
 
 def missing_spec_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold rows with missing range, battery and efficiency filled from similar vehicles."""
-    return imputation_rows(gold_for(spark, data_dir))
+    """Vehicles with missing range, battery and efficiency filled from similar vehicles."""
+    return imputation_rows(_vehicles(spark, data_dir))

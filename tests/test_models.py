@@ -5,7 +5,15 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from chargegrid.plans.gold import gold_rows
-from chargegrid.plans.models import imputation_rows, price_model_rows, segment_classifier_rows, spec_cluster_rows
+from chargegrid.plans.models import (
+    imputation_rows,
+    missing_spec_imputation,
+    price_from_specs_model,
+    price_model_rows,
+    segment_classifier_rows,
+    spec_cluster_rows,
+)
+from chargegrid.plans.silver import vehicles
 from chargegrid.sources.tables import read_bronze
 
 
@@ -32,7 +40,9 @@ def _made_up_gold(spark, n=3000):
 
 def test_price_model_beats_the_mean_on_held_out_rows(spark):
     gold = _made_up_gold(spark)
-    scored, rmse = price_model_rows(gold)
+    scored = price_model_rows(gold)
+    error = F.sqrt(F.avg((F.col("predicted_price") - F.col("price_gbp")) ** 2))
+    rmse = scored.where("held_out").agg(error).first()[0]
     sd = gold.agg(F.stddev_pop("price_gbp")).first()[0]
     assert rmse < 0.3 * sd
     assert scored.count() == gold.count()
@@ -41,11 +51,24 @@ def test_price_model_beats_the_mean_on_held_out_rows(spark):
 
 def test_price_model_scores_every_table_row(spark, sf001):
     gold = gold_rows(read_bronze(spark, sf001))
-    scored, _ = price_model_rows(gold)
+    scored = price_model_rows(gold)
     assert scored.count() == gold.count()
     assert scored.where(F.col("predicted_price").isNull()).count() == 0
 
 
+def test_jobs_take_every_vehicle_once(spark, sf001):
+    ids = vehicles(read_bronze(spark, sf001)).select("bronze_id")
+    for job in (price_from_specs_model, missing_spec_imputation):
+        got = job(spark, sf001)
+        assert got.count() == ids.count() == got.select("vehicle_bronze_id").distinct().count()
+
+
+def test_held_out_models_share_no_name_with_the_rest(spark, sf001):
+    scored = price_from_specs_model(spark, sf001)
+    per_name = scored.groupBy(F.lower(F.trim("model_name"))).agg(F.count_distinct("held_out").alias("sides"))
+    assert per_name.where("sides > 1").isEmpty()
+
+
 def test_clusters_cover_complete_rows(spark, sf001):
     gold = gold_rows(read_bronze(spark, sf001))
     clusters = spec_cluster_rows(gold, k=4)
