@@ -28,9 +28,9 @@ def _leading_int(text: Column, strict: bool) -> Column:
 
 
 def parse_int_measure(c, strict: bool = False) -> Column:
-    """Delete all but digits and '.', then the leading digits as an int."""
+    """Delete all but digits and '.', then the leading digits as an int; a fraction is an error when ``strict``."""
     kept = F.nullif(F.regexp_replace(_col(c), _NOT_NUMERIC, ""), F.lit(""))
-    return _leading_int(kept, strict)
+    return kept.cast("int") if strict else _leading_int(kept, strict=False)
 
 
 def parse_decimal_measure(c, precision: int, scale: int, strict: bool = False) -> Column:

@@ -10,6 +10,7 @@ from chargegrid.operators.extract import listing_cards
 from chargegrid.operators.graph import connected_components, star_edges
 from chargegrid.operators.joins import join_dimension
 from chargegrid.plans.silver import company_key, manufacturers, model_key
+from chargegrid.session import stored
 from chargegrid.sources.tables import read_bronze, read_listing_rows, read_pages
 
 
@@ -89,35 +90,36 @@ def page_key_sets(pages: DataFrame) -> DataFrame:
 def near_duplicate_page_rows(pages: DataFrame, threshold: float = 0.8, bands: int = 25, rows_per_band: int = 5) -> DataFrame:
     """Pairs of fetches whose key sets have Jaccard similarity of at least ``threshold``.
 
-    MinHash signatures (``bands * rows_per_band`` hash functions) are banded;
-    fetches agreeing on any band become candidates, and the exact Jaccard of
-    each candidate pair is computed from the two sets.  With 25 bands of 5, a
-    pair at 0.8 is missed with probability below 1e-4 and a pair at 0.9
-    below 1e-10.
+    Fetches with equal sets are compared once, through the least of them: a page fetched all year takes
+    part as its distinct contents.  MinHash signatures (``bands * rows_per_band`` hash functions) are banded;
+    sets agreeing on any band become candidates, and their exact Jaccard similarity is computed.  With 25
+    bands of 5, a pair at 0.8 is missed with probability below 1e-4 and a pair at 0.9 below 1e-10.
     """
-    elements = page_key_sets(pages).persist()
+    per_page = page_key_sets(pages).groupBy("page_id").agg(F.sort_array(F.collect_set("element")).alias("elements"))
+    per_page = stored(per_page.withColumn("digest", F.sha2(F.array_join("elements", "\u0002"), 256)), "page-sets")
+    # The least fetch stands for all with its digest; grouping combines map-side, so many copies cost nothing.
+    standing = per_page.groupBy("digest").agg(F.min("page_id").alias("set_id"))
+    members = join_dimension(per_page.select("page_id", "digest"), standing, "digest").select("set_id", "page_id")
+    sets = per_page.join(standing.select(F.col("set_id").alias("page_id")), "page_id").select(F.col("page_id").alias("set_id"), "elements")
+    # Each element's text is hashed once; the other hash functions start from that number.
+    hashed = sets.select("set_id", F.explode("elements").alias("element")).select("set_id", F.xxhash64("element").alias("h"))
     k = bands * rows_per_band
-    hashed = elements.select("page_id", *[F.xxhash64(F.lit(i), "element").alias(f"h{i}") for i in range(k)])
-    sig = hashed.groupBy("page_id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(k)])
-    band_keys = F.array(
-        *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)]).alias("sig"))
-            for b in range(bands)
-        ]
+    signed = hashed.groupBy("set_id").agg(*[F.min(F.xxhash64(F.lit(i), "h")).alias(f"h{i}") for i in range(k)])
+    band_keys = [F.xxhash64(*[f"h{b * rows_per_band + j}" for j in range(rows_per_band)]) for b in range(bands)]
+    buckets = signed.select("set_id", F.posexplode(F.array(*band_keys)).alias("band", "sig"))
+    a = buckets.withColumnRenamed("set_id", "a")
+    b = buckets.withColumnRenamed("set_id", "b")
+    candidates = a.join(b, ["band", "sig"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    both = candidates.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
+    similarity = F.size(F.array_intersect("in_a", "in_b")) / F.size(F.array_union("in_a", "in_b"))
+    linked = both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    linked = linked.unionByName(sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.lit(1.0).alias("similarity")))
+    pairs = linked.join(members.toDF("a", "page_a"), "a").join(members.toDF("b", "page_b"), "b")
+    # Within one set, every pair would come up in both orders and with itself.
+    pairs = pairs.where((F.col("a") != F.col("b")) | (F.col("page_a") < F.col("page_b")))
+    return pairs.select(
+        F.least("page_a", "page_b").alias("page_id_a"), F.greatest("page_a", "page_b").alias("page_id_b"), "similarity"
     )
-    buckets = sig.select("page_id", F.explode(band_keys).alias("bk")).select("page_id", "bk.band", "bk.sig")
-    a = buckets.withColumnRenamed("page_id", "page_id_a")
-    b = buckets.withColumnRenamed("page_id", "page_id_b")
-    candidates = a.join(b, ["band", "sig"]).where(F.col("page_id_a") < F.col("page_id_b")).select(
-        "page_id_a", "page_id_b"
-    ).distinct()
-    sets = elements.groupBy("page_id").agg(F.collect_set("element").alias("s"))
-    with_a = candidates.join(sets.withColumnRenamed("page_id", "page_id_a").withColumnRenamed("s", "sa"), "page_id_a")
-    with_b = with_a.join(sets.withColumnRenamed("page_id", "page_id_b").withColumnRenamed("s", "sb"), "page_id_b")
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    scored = with_b.select("page_id_a", "page_id_b", (inter / union).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
 
 
 # -- jobs over a data folder -------------------------------------------------

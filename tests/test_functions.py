@@ -82,11 +82,12 @@ def test_ratio_rounds_once(spark, num, den, scale, expected):
     assert df.select(ratio(F.col("a"), F.col("b"), scale, den_places=2)).first()[0] == expected
 
 
-def test_strict_parsing_raises_on_overflow(spark):
+@pytest.mark.parametrize("text,lenient", [("99999999999 mi", None), ("12.7 kW", 12), ("1.2.3", 1)])
+def test_strict_parsing_raises_where_the_default_is_lenient(spark, text, lenient):
     from pyspark.errors import PySparkException
 
-    df = spark.createDataFrame([("99999999999 mi",)], "v string")
-    assert df.select(parse_int_measure("v")).first()[0] is None
+    df = spark.createDataFrame([(text,)], "v string")
+    assert df.select(parse_int_measure("v")).first()[0] == lenient
     with pytest.raises(PySparkException):
         df.select(parse_int_measure("v", strict=True)).collect()
 
