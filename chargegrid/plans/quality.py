@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargegrid.functions.metrics import with_metrics
 from chargegrid.functions.normalize import normalize_class, normalize_drivetrain
 from chargegrid.functions.parse import parse_measure, parse_seat
-from chargegrid.functions.text import fold, is_blank, strip_whitespace, trim_spaces
+from chargegrid.functions.text import clean_cell, fold, is_blank, strip_whitespace, trim_spaces
 from chargegrid.operators.joins import join_dimension
-from chargegrid.plans.silver import company_key, manufacturers, model_key, silver_specs, vehicles
+from chargegrid.plans.gold import GOLD_ATTRIBUTES, GOLD_METRIC_NAMES
+from chargegrid.plans.silver import company_key, manufacturers, measure_columns, model_key, silver_specs, vehicles
 from chargegrid.schemas import (
     BRONZE_LENGTH_LIMITS,
     LISTING_COLUMNS,
@@ -225,6 +227,68 @@ def preview_rows(bronze: DataFrame, n: int = 5) -> DataFrame:
     return bronze.limit(n)
 
 
+def gold_validation_rows(bronze: DataFrame) -> DataFrame:
+    """Checks of the gold vehicle summary, counted per model instead of over its pairs.
+
+    ``numeric``: source texts that gave no number.  ``populated``: metrics that are NULL.
+    ``duplicates``: gold rows beyond the first of each distinct row, keys left aside.  A model's gold rows
+    are its vehicles times its source rows, and so are its distinct ones.
+    """
+    attributes = ["manufacturer_name", "model_name", "drivetrain", "class", "seat"]
+    vehicle = vehicles(bronze).where(F.col("model_name").isNotNull()).withColumn("model_key", model_key("model_name"))
+    vehicle = vehicle.groupBy("model_key", *attributes).agg(_count().alias("n"))
+    vehicle = vehicle.groupBy("model_key").agg(F.sum("n").alias("vehicles"), _count().alias("kinds"))
+
+    texts = {name: text for name, text, _ in MEASURES if name in GOLD_ATTRIBUTES}
+    source = bronze.where(F.col("model").isNotNull()).select(
+        model_key().alias("model_key"),
+        *measure_columns(),
+        *[clean_cell(text).isNotNull().cast("long").alias(f"{name}_texts") for name, text in texts.items()],
+    )
+    source = source.groupBy("model_key", *texts).agg(
+        _count().alias("n"), *[F.sum(f"{name}_texts").alias(f"{name}_texts") for name in texts]
+    )
+    source = with_metrics(source, source.columns)
+    checks = [("numeric", name, F.col(f"{name}_texts"), F.col(name).isNull()) for name in texts]
+    checks += [("populated", name, F.col("n"), F.col(name).isNull()) for name in GOLD_METRIC_NAMES]
+    counted = []
+    for i, (_, _, rows, failed) in enumerate(checks):
+        counted += [F.sum(rows).alias(f"rows_{i}"), F.sum(F.when(failed, rows).otherwise(0)).alias(f"failures_{i}")]
+    source = source.groupBy("model_key").agg(F.sum("n").alias("sources"), _count().alias("readings"), *counted)
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    pairs = F.col("vehicles") * F.col("sources")
+    repeats = pairs - F.col("kinds") * F.col("readings")
+    results = [(F.lit("duplicates"), F.lit("*"), total(pairs), total(repeats))]
+    for i, (check, name, _, _) in enumerate(checks):
+        rows, failures = (total(F.col("vehicles") * F.col(f"{c}_{i}")) for c in ("rows", "failures"))
+        results.append((F.lit(check), F.lit(name), rows, failures))
+    names = ["check_name", "column_name", "rows_checked", "failures"]
+    report = F.array(*[F.struct(*[c.alias(n) for n, c in zip(names, result)]) for result in results])
+    return vehicle.join(source, "model_key").agg(report.alias("report")).select(F.inline("report"))
+
+
+def recovered_manufacturer_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows without a manufacturer, named by the other rows of the same model.
+
+    ``company_key`` is filled only when exactly one manufacturer lists the model; ``candidates`` says how many do.
+    """
+    keyed = bronze.select("id", fold(clean_cell("company")).alias("company_key"), fold(clean_cell("model")).alias("model_key"))
+    named = keyed.where(F.col("company_key").isNotNull() & F.col("model_key").isNotNull())
+    makers = named.groupBy("model_key", "company_key").agg(_count()).groupBy("model_key").agg(
+        _count().alias("makers"), F.min("company_key").alias("maker")
+    )
+    nameless = keyed.where(F.col("company_key").isNull()).select("id", "model_key")
+    return join_dimension(nameless, makers, "model_key", "left").select(
+        "id",
+        "model_key",
+        F.coalesce("makers", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("makers") == 1, F.col("maker")).alias("company_key"),
+    )
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 
@@ -238,6 +302,16 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_row_count_rows(read_bronze(spark, data_dir))
 
 
+def validate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gold vehicle summary has clean numbers, filled metrics and no repeated rows."""
+    return gold_validation_rows(read_bronze(spark, data_dir))
+
+
+def recover_missing_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manufacturer of bronze rows that lack one, where their model has only one."""
+    return recovered_manufacturer_rows(read_bronze(spark, data_dir))
+
+
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw specification values present in bronze that parse to nothing."""
     return parse_failure_rows(read_bronze(spark, data_dir))
