@@ -59,16 +59,21 @@ def _signs(line: str) -> tuple[int, int, int]:
     return kind, int(rest.rstrip().endswith("?")), min(LENGTHS - 1, len(rest).bit_length() // 2)
 
 
-def fit_roles(transcripts: list[tuple[str, list[int]]]) -> RoleModel:
-    """Count a model from transcripts whose lines' states are known; each count starts at one half."""
+def fit_roles(transcripts: list[tuple[str, list[int | None]]]) -> RoleModel:
+    """Count a model from transcripts with their lines' states; each count starts at one half.
+
+    A line whose state is None is not counted, nor are the moves to and from it.
+    """
     first, moves = np.full(STATES, 0.5), np.full((STATES, STATES), 0.5)
     signs = [np.full((n, STATES), 0.5) for n in (KINDS, 2, LENGTHS)]
     for text, states in transcripts:
         for i, (line, state) in enumerate(zip(text.split("\n"), states)):
-            if i:
-                moves[states[i - 1], state] += 1
-            else:
+            if state is None:
+                continue
+            if not i:
                 first[state] += 1
+            elif states[i - 1] is not None:
+                moves[states[i - 1], state] += 1
             for table, sign in zip(signs, _signs(line)):
                 table[sign, state] += 1
     # A turn goes on only in the role that began it, and nothing goes on before it began.
