@@ -213,29 +213,37 @@ def nearest_neighbours(
     blocks = {r.leaf: -(-r.n // BLOCK) for r in filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A query is sent to every leaf it visits, so few queries at a time keep a batch small.
-        for batch in (b.slice(i, 64) for b in batches for i in range(0, len(b), 64)):
-            asked = [
-                (leaf, part, i)
-                for i, query in enumerate(_matrix(batch.column("vector")))
-                for _, leaf in zip(range(visits), tree.visits(query))
-                for part in range(blocks.get(leaf, 0))
-            ]
-            leaves, parts, who = zip(*asked) if asked else ((), (), ())
-            own = batch.take(pa.array(who, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaves, pa.int32()), pa.array(parts, pa.int32()), *own.columns], ["leaf", "part", "query_id", "vector"]
-            )
+        for batch in batches:
+            asked = _matrix(batch.column("vector")) if len(batch) else []
+            opened = [[leaf for _, leaf in zip(range(visits), tree.visits(query))] for query in asked]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(opened, pa.list_(pa.int32()))], ["query_id", "vector", "leaves"])
+
+    walked = stored(queries.mapInArrow(walk, "query_id long, vector binary, leaves array<int>"), "visits")
+    asking = walked.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
+    slices = {r.leaf: -(-r.n // BLOCK) for r in asking.collect()}
+    if not slices:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asked) or not len(held):
             return pa.table([[], [], []], schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
         return _answers(asked, _matrix(held["vector"]), held["vec_id"].to_numpy(), k)
 
-    in_blocks = F.create_map(*[F.lit(x) for item in blocks.items() for x in item])
-    held = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.element_at(in_blocks, F.col("leaf"))).cast("int"))
-    asked = queries.mapInArrow(walk, "leaf int, part int, query_id long, vector binary")
-    found = asked.groupBy("leaf", "part").cogroup(held.groupBy("leaf", "part")).applyInArrow(search, FOUND)
+    def per_leaf(counts: dict[int, int]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for item in counts.items() for x in item]), F.col("leaf"))
+
+    # Every slice of a leaf's queries meets every block of its vectors, so a task holds one of each;
+    # leaves that no query opens, or that hold no vectors, have no rows here.
+    asked = (
+        walked.select("query_id", "vector", F.explode("leaves").alias("leaf"))
+        .withColumn("slice", F.pmod(F.xxhash64("query_id", "vector"), per_leaf(slices)).cast("int"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), per_leaf(blocks) - 1)))
+    )
+    held = filed.withColumn("part", F.pmod(F.xxhash64("vec_id"), per_leaf(blocks)).cast("int")).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), per_leaf(slices) - 1))
+    )
+    task = ["leaf", "part", "slice"]
+    found = asked.groupBy(*task).cogroup(held.groupBy(*task)).applyInArrow(search, FOUND)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -47,3 +47,20 @@ def test_copies_lengths_and_unusable_vectors(spark, monkeypatch):
     got = found(neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5, recall=1.0))
     assert got == brute(good, 5)
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_queries_of_a_leaf_are_searched_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    answers = neighbours._answers
+
+    def bounded(queries, vectors, ids, k):
+        assert len(queries["query_id"]) < 100
+        return answers(queries, vectors, ids, k)
+
+    monkeypatch.setattr(neighbours, "_answers", bounded)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=6).tolist()) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = found(neighbours.nearest_neighbours(table, F.col("vec_id") >= 0, k=5, recall=1.0, calibration_queries=20))
+    expected = brute(rows, 5)
+    assert len(got) == 600 and {q: got[q] for q in expected} == expected
