@@ -47,6 +47,15 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _first_cut(text: str, at: int, joined: Callable[[str, str], bool]) -> int:
+    """The first place from ``at`` on where no token can span a text, or its end."""
+    for i in range(at, len(text)):
+        before, after = text[i - 1], text[i]
+        if not before.isspace() and (after in " \n" or not after.isspace() and not joined(before, after)):
+            return i
+    return len(text)
+
+
 class ByteBpe:
     """Byte-level pairs merged by rank.  Special tokens in a text are plain text unless ``special``."""
 
@@ -65,7 +74,19 @@ class ByteBpe:
         """The bytes of every id."""
         letters = _byte_of_letter()
         ids = range(self.model.get_vocab_size())
-        return [bytes(letters[c] for c in self.model.id_to_token(i)) for i in ids]
+        names = [self.model.id_to_token(i) for i in ids]
+        return [bytes(letters[c] for c in name) if set(name) <= letters.keys() else name.encode() for name in names]
+
+    @functools.cached_property
+    def _neighbours(self) -> set[bytes]:
+        return {e[i : i + 2] for e in self.entries for i in range(len(e) - 1)}
+
+    def cut(self, text: str, at: int) -> int:
+        """The first place from ``at`` on where the text can be encoded in two parts.
+
+        Whether an apostrophe begins an ending like 's depends on what is before it, so it never starts a part.
+        """
+        return _first_cut(text, at, lambda x, y: y == "'" or x.encode()[-1:] + y.encode()[:1] in self._neighbours)
 
 
 class PieceBpe:
@@ -95,6 +116,15 @@ class PieceBpe:
             for i, p in zip(ids, pieces)
         ]
 
+    @functools.cached_property
+    def _neighbours(self) -> set[str]:
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        return {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
+
+    def cut(self, text: str, at: int) -> int:
+        """The first place from ``at`` on where the text can be encoded in two parts."""
+        return _first_cut(text, at, lambda x, y: x + y in self._neighbours)
+
 
 @functools.cache
 def byte_bpe(folder: str, special: bool = False) -> ByteBpe:
