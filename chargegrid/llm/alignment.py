@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm.vocabularies import Remembered, byte_bpe, piece_bpe
+from chargegrid.llm.vocabularies import Encoder, byte_bpe, piece_bpe
 from chargegrid.session import ship_package, stored
 from chargegrid.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def _fields(schema: str) -> list[str]:
 
 @dataclass
 class Groups:
-    """Closed groups in text form, their numbers of tokens, and the linked ids (``a << 32 | b``) with how often.
+    """Closed groups in text form, their numbers of tokens, and the linked ids (``a << 32 | b``) of each.
 
     ``valid`` is False if a tokenizer does not give the text back.
     """
@@ -52,34 +52,49 @@ class Groups:
     text: list[str] = field(default_factory=list)
     n_a: int = 0
     n_b: int = 0
-    n_groups: int = 0
-    pairs: list[np.ndarray] = field(default_factory=list)
-    times: list[np.ndarray] = field(default_factory=list)
+    links: list[np.ndarray] = field(default_factory=list)
     valid: bool = True
 
     def __add__(self, other: Groups) -> Groups:
-        return Groups(*[getattr(self, f) + getattr(other, f) for f in _fields("text, n_a, n_b, n_groups, pairs, times")], self.valid and other.valid)
+        both = self.text + other.text, self.n_a + other.n_a, self.n_b + other.n_b, self.links + other.links
+        return Groups(*both, self.valid and other.valid)
 
     def row(self) -> dict:
-        if not self.n_groups:
-            return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups": "", "pairs": [], "times": []}
-        pairs, where = np.unique(np.concatenate(self.pairs), return_inverse=True)
-        times = np.bincount(where, np.concatenate(self.times)).astype(np.int64)
-        return {"n_a": self.n_a, "n_b": self.n_b, "n_groups": self.n_groups, "groups": ";".join(self.text), "pairs": pairs, "times": times}
+        links = np.concatenate([np.zeros(0, np.int64), *self.links])
+        pairs, times = np.unique(links, return_counts=True)
+        return {"n_a": self.n_a, "n_b": self.n_b, "n_groups": len(links), "groups": ";".join(self.text), "pairs": pairs, "times": times}
+
+
+@functools.cache
+def _signs(size: int) -> np.ndarray:
+    """Every id in text form, followed by each of the three signs between ids."""
+    return np.array([f"{i}{sign}" for i in range(size) for sign in ",|;"], object)
+
+
+def write_groups(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text forms of two sides' ids, ordered by group, and the last token of each group on both sides.
+
+    The ends of both sides rise, and the last two tokens end together.
+    """
+    at = np.searchsorted(b_ends, a_ends)
+    last_a = np.flatnonzero(b_ends[at] == a_ends)
+    last_b = at[last_a]
+    sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+    order, a, b = np.empty(len(a) + len(b), np.int64), a * 3, b * 3
+    a[last_a] += 1
+    b[last_b] += 2
+    order[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = a
+    order[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = b
+    return _signs(1 << (int(order.max()) // 3).bit_length())[order], last_a, last_b
 
 
 def closed(tokens: np.ndarray) -> Groups:
     """The groups of ordered tokens, the last of which end together."""
-    text, a, b, pairs, before = [], [], [], [], -1
-    for end, side, token in tokens.tolist():
-        (b if side else a).append(token)
-        if side and end == before:
-            pairs.append(a[-1] << 32 | b[-1])
-            text.append(",".join(map(str, a)) + "|" + ",".join(map(str, b)))
-            a, b = [], []
-        before = end
-    n_b = int(tokens[:, 1].sum())
-    return Groups(text, len(tokens) - n_b, n_b, len(pairs), [np.array(pairs, np.int64)], [np.ones(len(pairs), np.int64)])
+    if not len(tokens):
+        return Groups()
+    (a_ends, _, a), (b_ends, _, b) = (tokens[tokens[:, 1] == side].T for side in (0, 1))
+    written, last_a, last_b = write_groups(a, a_ends, b, b_ends)
+    return Groups(["".join(written.tolist())[:-1]], len(a), len(b), [a[last_a] << 32 | b[last_b]])
 
 
 @dataclass
@@ -124,37 +139,27 @@ class Aligner:
 
     def __init__(self, folder: str):
         self.models = (byte_bpe(folder), piece_bpe(folder))
-        self.known = Remembered(self._stretches)
-
-    def _tokens(self, side: int, text: str, ids: list[int], start: int = 0) -> tuple[np.ndarray, bool]:
-        """Token rows of an encoded text, and whether they give it back."""
-        found = [self.models[side].entries[i] for i in ids]
-        ends = np.cumsum([len(x) for x in found], dtype=np.int64) + start
-        rows = np.stack([ends, np.full(len(ids), side), np.array(ids, np.int64)], 1) if ids else NO_TOKENS
-        return rows, b"".join(found) == text.encode()
-
-    def _stretches(self, stretches: list[str]) -> list[tuple | None]:
-        """Tokens of both kinds end with every stretch, so its groups are closed whatever stands around it."""
-        found = []
-        for text, *ids in zip(stretches, *[m.encode(stretches) for m in self.models]):
-            (a, right_a), (b, right_b) = (self._tokens(side, text, i) for side, i in enumerate(ids))
-            g = Fragment.of(np.concatenate([a, b])).whole()
-            found.append((";".join(g.text), g.n_a, g.n_b, g.n_groups, np.concatenate(g.pairs).tobytes()) if right_a and right_b else None)
-        return found
+        self.encoder = Encoder(*self.models)
 
     def groups(self, texts: list[str]) -> list[Groups]:
-        """The groups of texts in which both tokenizers start and end together."""
-        out = []
-        for found in self.known.of(texts):
-            if None in found:
-                out.append(Groups(valid=False))
-            elif found:
-                text, n_a, n_b, n_groups, pairs = zip(*found)
-                pairs = np.frombuffer(b"".join(pairs), np.int64)
-                out.append(Groups(list(text), sum(n_a), sum(n_b), sum(n_groups), [pairs], [np.ones(len(pairs), np.int64)]))
-            else:
-                out.append(Groups())
-        return out
+        """The groups of texts in which both tokenizers start and end together, all written at once."""
+        (a, n_a, right_a), (b, n_b, right_b) = self.encoder.encode(texts)
+        right = right_a & right_b
+        if not right.all():
+            found = self.groups([t if r else "" for t, r in zip(texts, right)])
+            return [g if r else Groups(valid=False) for g, r in zip(found, right)]
+        if not len(a):
+            return [Groups() for _ in texts]
+        a, b = a.astype(np.int64), b.astype(np.int64)
+        written, last_a, last_b = write_groups(a, np.cumsum(self.models[0].sizes[a]), b, np.cumsum(self.models[1].sizes[b]))
+        links = a[last_a] << 32 | b[last_b]
+        tokens = np.cumsum([0, *(n_a + n_b)]).tolist()
+        places = np.searchsorted(last_a, np.cumsum([0, *n_a])).tolist()
+        signs = written.tolist()
+        return [
+            Groups(["".join(signs[x:y])[:-1]], own_a, own_b, [links[i:j]]) if own_a else Groups()
+            for x, y, i, j, own_a, own_b in zip(tokens, tokens[1:], places, places[1:], n_a.tolist(), n_b.tolist())
+        ]
 
     def pieces(self, text: str, size: int) -> list[tuple]:
         """Cut a text for each tokenizer at the first possible places from every ``size`` characters on.
@@ -173,26 +178,26 @@ class Aligner:
             out.append((start, text[low:high], a[i] - low, a[i + 1] - low, b[i] - low, b[i + 1] - low))
         return out
 
+    def _opened(self, start: int, text: str, *ranges: tuple[int, int]) -> Fragment:
+        """The tokens of a range of each tokenizer, whatever comes before and after them."""
+        parts, valid = [NO_TOKENS], True
+        for side, (x, y) in enumerate(ranges):
+            if x < y:
+                ids, _, right = Encoder(self.models[side]).encode([text[x:y]])[0]
+                ends = np.cumsum(self.models[side].sizes[ids]) + start + len(text[:x].encode())
+                parts.append(np.stack([ends, np.full(len(ids), side), ids.astype(np.int64)], 1))
+                valid &= bool(right[0])
+        return Fragment.of(np.concatenate(parts), valid)
+
     def fragment(self, start: int, text: str, a_from: int, a_to: int, b_from: int, b_to: int) -> Fragment:
         """The fragment of a piece.  Between its first and last word starts, all is closed."""
         low, high = max(a_from, b_from), min(a_to, b_to)
         first = low if a_from == b_from else next((i for i in range(low + 1, high) if _word_start(text, i)), high + 1)
         last = high if a_to == b_to else next((i for i in range(high - 1, first, -1) if _word_start(text, i)), -1)
-
-        def opened(*ranges: tuple[int, int]) -> Fragment:
-            parts, valid = [NO_TOKENS], True
-            for side, (x, y) in enumerate(ranges):
-                if x < y:
-                    ids = self.models[side].encode([text[x:y]])[0]
-                    tokens, right = self._tokens(side, text[x:y], ids, start + len(text[:x].encode()))
-                    parts.append(tokens)
-                    valid &= right
-            return Fragment.of(np.concatenate(parts), valid)
-
         if first >= last:
-            return opened((a_from, a_to), (b_from, b_to))
+            return self._opened(start, text, (a_from, a_to), (b_from, b_to))
         inner = Fragment(groups=self.groups([text[first:last]])[0], split=True)
-        return opened((a_from, first), (b_from, first)) + inner + opened((last, a_to), (last, b_to))
+        return self._opened(start, text, (a_from, first), (b_from, first)) + inner + self._opened(start, text, (last, a_to), (last, b_to))
 
 
 def _word_start(text: str, i: int) -> bool:
@@ -216,8 +221,8 @@ def _fragment_row(f: Fragment) -> dict:
 
 
 def _read_fragment(r: dict) -> Fragment:
-    pairs = [np.array(r["pairs"], np.int64)], [np.array(r["times"], np.int64)]
-    groups = Groups([r["groups"]] if r["groups"] else [], r["n_a"], r["n_b"], r["n_groups"], *pairs, r["valid"])
+    links = np.repeat(np.array(r["pairs"], np.int64), np.array(r["times"], np.int64))
+    groups = Groups([r["groups"]] if r["groups"] else [], r["n_a"], r["n_b"], [links], r["valid"])
     return Fragment(np.array(r["head"], np.int64).reshape(-1, 3), groups, np.array(r["tail"], np.int64).reshape(-1, 3), r["split"])
 
 

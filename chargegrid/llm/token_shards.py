@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargegrid.llm.vocabularies import Remembered, byte_bpe
+from chargegrid.llm.vocabularies import ID, Encoder, byte_bpe
 from chargegrid.session import scratch_path, ship_package, stored
 from chargegrid.sources.tables import read_table
 
@@ -32,6 +32,7 @@ MAGIC = b"WMTK"
 BLOCK_BITS = 1 << 15
 SHARD_TOKENS = 1 << 21
 END_ID = 0
+ROWS_AT_ONCE = 512
 NAME = "tokens-{:06d}-{:06d}.wm"
 LISTED = "part int, shard int, n_tokens long"
 READ = "part int, shard int, place int, doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -46,6 +47,7 @@ def _packed(values: np.ndarray) -> bytes:
 def pack_shard(tokens: np.ndarray, doc_ids: list[int | None], lengths: list[int]) -> bytes:
     """One file: documents' ids and lengths, then the planes of all their tokens."""
     levels = max(1, int(tokens.max(initial=0)).bit_length())
+    tokens = tokens.astype(np.min_scalar_type(2**levels - 1))
     known = np.array([d is not None for d in doc_ids], np.uint8)
     out = [
         MAGIC,
@@ -55,10 +57,10 @@ def pack_shard(tokens: np.ndarray, doc_ids: list[int | None], lengths: list[int]
         _packed(np.array(lengths, "<u8")),
     ]
     for level in range(levels - 1, -1, -1):
-        ones = (tokens >> level & 1).astype(bool)
+        ones = (tokens & (1 << level)) != 0
         bits = np.packbits(ones)
         blocks = [zlib.compress(bits[i : i + BLOCK_BITS // 8].tobytes(), 1) for i in range(0, len(bits), BLOCK_BITS // 8)]
-        counts = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK_BITS), dtype=np.int64) if len(ones) else np.zeros(0, np.int64)
+        counts = [np.count_nonzero(ones[i : i + BLOCK_BITS]) for i in range(0, len(ones), BLOCK_BITS)]
         out += [_packed(np.cumsum([0, *counts]).astype("<u8")), _packed(np.cumsum([0, *map(len, blocks)]).astype("<u8")), *blocks]
         tokens = np.concatenate([tokens[~ones], tokens[ones]])
     return b"".join(out)
@@ -184,31 +186,30 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizers: str, id_col: st
     files again.
     """
     ship_package(docs.sparkSession)
+    names = [c.split()[0] for c in LISTED.split(", ")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(tokenizers, special=True)
-        known = Remembered(lambda new: [np.array(ids, "<u4").tobytes() for ids in encoder.encode(new)])
-        end, part, shard = np.array([END_ID], "<u4").tobytes(), 0, 0
+        encoder = Encoder(byte_bpe(tokenizers, special=True))
+        end, part, shard = np.array([END_ID], ID), 0, 0
         ids, found, size = [], [], 0
 
         def full() -> pa.RecordBatch:
             nonlocal ids, found, size, shard
-            tokens = np.frombuffer(b"".join(found), "<u4")
-            _save(folder, NAME.format(part, shard), pack_shard(tokens, ids, [len(x) // 4 for x in found]))
-            row = pa.RecordBatch.from_pydict(
-                {"part": pa.array([part], pa.int32()), "shard": pa.array([shard], pa.int32()), "n_tokens": pa.array([len(tokens)], pa.int64())}
-            )
+            tokens = np.concatenate([x for own in found for x in (own, end)])
+            _save(folder, NAME.format(part, shard), pack_shard(tokens, ids, [len(x) + 1 for x in found]))
+            row = pa.RecordBatch.from_arrays([pa.array([x]).cast(k) for x, k in ((part, "int32"), (shard, "int32"), (len(tokens), "int64"))], names)
             ids, found, size, shard = [], [], 0, shard + 1
             return row
 
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256).to_pydict()
-                part = rows["part"][0]
-                for doc, stretches in zip(rows["id"], known.of([t or "" for t in rows["text"]])):
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                part = rows.column("part")[0].as_py()
+                tokens, counts, _ = encoder.encode(rows.column("text"))[0]
+                for doc, own in zip(rows.column("id").to_pylist(), np.split(tokens, np.cumsum(counts)[:-1])):
                     ids.append(doc)
-                    found.append(b"".join([*stretches, end]))
-                    size += len(found[-1]) // 4
+                    found.append(own)
+                    size += len(own) + 1
                     if size >= SHARD_TOKENS:
                         yield full()
         if ids:
@@ -237,7 +238,7 @@ def read_token_documents(spark: SparkSession, folder: str, shards: DataFrame) ->
         for batch in batches:
             for part, number, content in zip(*(batch.column(c) for c in ("part", "shard", "content"))):
                 shard = Shard(content.as_py())
-                tokens = memoryview(shard.tokens().astype("<u4")).cast("B")
+                tokens = memoryview(shard.tokens().astype(ID)).cast("B")
                 ends = np.cumsum(shard.lengths)
                 starts = ends - shard.lengths
                 sums = [zlib.crc32(tokens[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]

@@ -21,6 +21,7 @@ _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[list(SPACES)] = 0
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
+_ANY = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
 _POWERS: list[np.ndarray] = []
@@ -94,6 +95,12 @@ def _chunk_words(data: np.ndarray, starts: np.ndarray, lower: bool) -> tuple[np.
     return mix(sums * down[at]), np.searchsorted(at, starts)
 
 
+def part_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the parts of a byte string that start at the given places, white space included."""
+    up, down = _powers(len(data))
+    return mix(np.add.reduceat(_ANY[data] * up, at) * down[at]) if len(at) else np.zeros(0, np.uint64)
+
+
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` consecutive words, by joining runs of doubling length."""
     done, value = 0, np.zeros(len(words), np.uint64)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from chargegrid.llm import token_shards as ts
-from chargegrid.llm.vocabularies import BYTE_BPE, PIECE_BPE, Remembered, byte_bpe, piece_bpe
+from chargegrid.llm.vocabularies import BYTE_BPE, PIECE_BPE, Encoder, byte_bpe, piece_bpe
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 # Made-up texts with unusual spaces, marks and scripts.
@@ -26,7 +26,7 @@ def plain(text):
 
 
 def noise(rng, n):
-    return "".join(rng.choice(["a", "the", " ", " ", "  ", "\n", "\t", "\r", "'s", ".", ");", "é", "中", "7", "\u00a0", "Z"]) for _ in range(n))
+    return "".join(rng.choice(["a", "the", " ", " ", "  ", "\u2009", "\u201d", "\n", "\t", "\r", "'s", ".", ");", "é", "中", "7", "\u00a0", "Z"]) for _ in range(n))
 
 
 def test_stretches_encode_like_the_whole_text():
@@ -35,10 +35,14 @@ def test_stretches_encode_like_the_whole_text():
     rng = random.Random(5)
     texts = ODD + [noise(rng, 60) for _ in range(400)]
     whole = sentencepiece.SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, PIECE_BPE))
-    byte, piece = Remembered(byte_bpe(TOKENIZERS, special=True).encode), Remembered(piece_bpe(TOKENIZERS).encode)
-    assert [sum(x, []) for x in byte.of(texts)] == [plain(t) for t in texts]
-    for text, found in zip(texts, piece.of([" " + t for t in texts])):
-        assert sum(found, []) == whole.encode(text) or not text
+    encoder = Encoder(byte_bpe(TOKENIZERS, special=True), piece_bpe(TOKENIZERS))
+    for _ in range(2):
+        (ids, counts, right), _ = encoder.encode(texts)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [plain(t) for t in texts] and right.all()
+        _, (ids, counts, right) = encoder.encode([" " + t for t in texts])
+        for text, found, exact in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), right):
+            assert found.tolist() == whole.encode(text) or not text
+            assert exact == ("\u2581" not in text)
 
 
 @pytest.mark.parametrize("size,top", [(0, 1), (1, 1), (7, 2), (70_000, 50_257)])
