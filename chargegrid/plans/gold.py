@@ -98,11 +98,18 @@ def best_gold_rows(
     return _met(vehicle, source).withColumn("copy", copies).select(*names, *columns)
 
 
+def rounded_mean(total: Column, count: Column) -> Column:
+    """``total / count`` with two decimals, rounded once half up: whole hundredths are divided, so nothing is cut before."""
+    hundredths = F.abs(total * 100).cast("decimal(34,0)")
+    doubled = count.cast("decimal(18,0)")
+    whole = F.call_function("div", hundredths * 2 + doubled, F.nullif(doubled * 2, F.lit(0)))
+    return (F.signum(total).cast("int") * whole.cast("decimal(20,0)") / 100).try_cast("decimal(10,2)")
+
+
 def pairs_mean(name: str) -> Column:
     """Exact mean of a measure over all pairs, rounded once half up; an aggregate over counted rows."""
     held = F.when(F.col(name).isNotNull(), F.col("pairs"))
-    total = F.sum(F.col(name).cast("decimal(14,2)") * held.cast("decimal(18,0)"))
-    return F.round(total / F.sum(held).cast("decimal(18,0)"), 2).try_cast("decimal(10,2)")
+    return rounded_mean(F.sum(F.col(name).cast("decimal(12,2)") * held.cast("decimal(16,0)")), F.sum(held))
 
 
 def with_ev_ids(gold: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.operators.pairs import pair_join
-from chargegrid.plans.gold import BRAND_COLUMNS, gold_from_pairs
+from chargegrid.plans.gold import BRAND_COLUMNS, gold_from_pairs, rounded_mean
 from chargegrid.plans.silver import SPEC_COLUMNS, manufacturers, model_key, parsed_sources, vehicles
 from chargegrid.session import scratch_path
 from chargegrid.sources.tables import read_bronze
 
-_WIDE = "decimal(38,12)"
+_WIDE = "decimal(12,2)"
 _AVERAGED = ["price_gbp", "range_miles", "battery_kwh", "efficiency_whpm", "zero_to_sixty_sec"]
 
 
@@ -102,8 +102,7 @@ class IncrementalWarehouse:
             F.max("max_price_gbp").alias("max_price_gbp"),
         ]
         for c in _AVERAGED:
-            total, count = F.sum(f"sum_{c}"), F.sum(f"cnt_{c}")
-            aggs.append(F.round(total / count, 2).try_cast("decimal(10,2)").alias(f"avg_{c}"))
+            aggs.append(rounded_mean(F.sum(f"sum_{c}"), F.sum(f"cnt_{c}")).alias(f"avg_{c}"))
         merged = parts.groupBy("manufacturer_id", "manufacturer_name").agg(*aggs)
         return merged.select(F.col("manufacturer_id").alias("brand_id"), *BRAND_COLUMNS[1:])
 

@@ -27,16 +27,18 @@ def write_staging_csv(cards: DataFrame, path: str) -> None:
     )
 
 
-def read_staging_csv(spark: SparkSession, path: str, with_lineage: bool = True, max_columns: int = 64) -> DataFrame:
+def read_staging_csv(spark: SparkSession, path: str, with_lineage: bool = True) -> DataFrame:
     """Read staged CSV files by header name, every column as a string.
 
     Each file's own header binds its columns, so files that order them differently
-    line up; a file without one of the sixteen columns (among its first
-    ``max_columns``) stops the read, naming what is missing.  ``source_file`` and
+    line up; a file without one of the sixteen columns stops the read, naming what
+    is missing.  ``source_file`` and
     ``line_no`` (1-based data line within its file) are added for lineage when
     ``with_lineage`` is set.
     """
-    cells = [f"cell_{i}" for i in range(max_columns)]
+    # No file has more columns than the line with the most commas, headers included.
+    widest = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0]
+    cells = [f"cell_{i}" for i in range(widest or 1)]
     raw = (
         spark.read.schema(", ".join(f"{c} string" for c in cells))
         .option("header", False)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.functions.text import clean_cell
 from chargegrid.plans.comparisons import COMPARED, unbeaten_vehicle_rows
-from chargegrid.plans.gold import ANALYTICS_COLUMNS, GOLD_ATTRIBUTES, GOLD_METRIC_NAMES, gold_rows
+from chargegrid.plans.gold import ANALYTICS_COLUMNS, GOLD_ATTRIBUTES, GOLD_METRIC_NAMES, brand_summary, gold_rows
 from chargegrid.plans.quality import gold_validation_rows, recovered_manufacturer_rows
 from chargegrid.plans.silver import vehicle_spec_pairs
 from chargegrid.schemas import BRONZE_SCHEMA, LISTING_COLUMNS, MEASURES
@@ -83,3 +83,15 @@ def test_equal_vehicles_stay_and_no_segment_is_its_own(spark):
     ]
     assert sorted(r.vehicle_bronze_id for r in unbeaten_vehicle_rows(_bronze(spark, rows)).collect()) == [1, 2, 4]
     assert unbeaten_vehicle_rows(_bronze(spark, [])).isEmpty()
+
+
+def test_averages_are_rounded_once(spark):
+    # 50 of 10,001 rows cost 101, so the mean is 100.00499...; a second rounding would make it 100.01.
+    gold = spark.range(10_001).selectExpr(
+        "1L AS manufacturer_id", "'a' AS manufacturer_name", "IF(id < 50, 101, 100) AS price_gbp", "CAST(NULL AS INT) AS range_miles",
+        "CAST(IF(id = 0, 57.5, NULL) AS DECIMAL(5,2)) AS battery_kwh", "IF(id < 2, CAST(id AS INT), NULL) AS efficiency_whpm",
+        "CAST(IF(id < 2, 0.01 * (id + 1), NULL) AS DECIMAL(4,2)) AS zero_to_sixty_sec",
+    )
+    (row,) = brand_summary(gold).collect()
+    means = [row[f"avg_{c}"] for c in ("price_gbp", "range_miles", "battery_kwh", "efficiency_whpm", "zero_to_sixty_sec")]
+    assert [None if m is None else str(m) for m in means] == ["100.00", None, "57.50", "0.50", "0.02"]

@@ -121,3 +121,11 @@ def test_build_jobs_replace_their_table_and_record_its_rows(spark, sf001):
     assert sorted(spark.table("build_silver.silver_manufacturer").collect()) == sorted(built.collect())
     properties = spark.sql("SHOW TBLPROPERTIES build_silver.silver_manufacturer").collect()
     assert ("row_count", str(built.count())) in [tuple(r) for r in properties]
+
+
+def test_a_wide_staging_file_is_read_whole(spark, tmp_path):
+    extra = [f"extra_{i}" for i in range(90)]
+    rows = spark.createDataFrame([tuple(map(str, range(106)))], ", ".join(f"{c} string" for c in [*extra, *LISTING_COLUMNS]))
+    rows.write.option("header", True).csv(str(tmp_path / "wide"))
+    (row,) = read_staging_csv(spark, str(tmp_path / "wide"), with_lineage=False).collect()
+    assert list(row) == [str(90 + i) for i in range(16)]
