@@ -6,8 +6,8 @@ of the suffix n lines on.  Suffixes with equal ranks are an interval of the arra
 longest common prefix reaches the sorted length; one interval lists every place where
 one run of lines stands.  All places but the first are later copies and go.
 
-Sorting stops at ``min_lines`` lines: a longer run is covered by overlapping runs of that
-length.  Lines that stand in one place only cannot be part of a repeated run, so they
+Sorting stops at ``min_lines`` lines: longer runs are put together from neighbouring places
+whose first copies are neighbours too.  Lines that stand in one place only cannot be part of a repeated run, so they
 drop out before the first round, and suffixes without an equal drop out after each.
 
 Only DataFrame operations are used.
@@ -58,12 +58,27 @@ def suffix_array(lines: DataFrame, length: int) -> DataFrame:
     return lines
 
 
-def _later_copies(suffixes: DataFrame, length: int) -> DataFrame:
-    """The lines of every run but the first of each interval of equal ranks."""
+def repeated_runs(suffixes: DataFrame, length: int) -> DataFrame:
+    """Maximal runs that stood before: ``(id, text_hash, start, end)`` and the place of the first copy, ``back`` lines off.
+
+    Each interval of equal ranks names the first place of ``length`` lines.  Where neighbouring places
+    of a text go back to neighbouring first places, they are one longer run.
+    """
     place = F.struct("id", "text_hash", "pos")
     first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
     later = suffixes.join(first, "rank").where(place > F.col("first"))
-    return later.select("id", "text_hash", F.explode(F.sequence("pos", F.col("pos") + length - 1)).alias("pos"))
+    source = [F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash"), (F.col("pos") - F.col("first.pos")).alias("back")]
+    keys = ["id", "text_hash", "first_id", "first_hash", "back"]
+    island = F.col("pos") - F.row_number().over(Window.partitionBy(*keys).orderBy("pos"))
+    runs = later.select(*PLACE, *source).withColumn("island", island).groupBy(*keys, "island")
+    return runs.agg(F.min("pos").alias("start"), (F.max("pos") + length).alias("end")).drop("island")
+
+
+def _later_copies(suffixes: DataFrame, length: int) -> DataFrame:
+    """The lines of later copies; where a run overlaps its own first copy, the first copy stays whole."""
+    overlaps = (F.col("id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    start = F.when(overlaps, F.greatest("start", F.col("end") - F.col("back"))).otherwise(F.col("start"))
+    return repeated_runs(suffixes, length).select("id", "text_hash", F.explode(F.sequence(start, F.col("end") - 1)).alias("pos"))
 
 
 def remove_repeated_lines(
@@ -72,7 +87,7 @@ def remove_repeated_lines(
     """``docs`` with later copies of line runs cut from the text, and two more columns.
 
     A run is ``min_lines`` or more consecutive lines, or one line of ``long_line`` or more
-    characters.  The first place, by id and position, keeps it.  ``n_lines`` counts a text's
+    characters.  The first place, by id and position, keeps it whole, even where a copy overlaps it.  ``n_lines`` counts a text's
     lines and ``n_removed`` those cut; input columns of these names are replaced, all other
     columns stay.  A text that is cut whole becomes empty.
 

@@ -21,16 +21,40 @@ PERMITTED = ["cache-control", "content-location", "date", "etag", "expires", "la
 TRACKING = "ref|fbclid|gclid|utm_[a-z]+"
 
 
+def _plain_characters(text: Column) -> Column:
+    """Decode percent codes of letters, digits and ``-._~``, which never need one; write the others in capitals."""
+
+    def plain(part: Column) -> Column:
+        code = F.upper(part.substr(1, 2))
+        char = F.char(F.conv(code, 16, 10).cast("int"))
+        shown = F.when(char.rlike(r"^[A-Za-z0-9._~-]$"), char).otherwise(F.concat(F.lit("%"), code))
+        return F.when(code.rlike("^[0-9A-F]{2}$"), F.concat(shown, part.substr(F.lit(3), F.length(part)))).otherwise(F.concat(F.lit("%"), part))
+
+    parts = F.split(text, "%")
+    return F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), plain), ""))
+
+
+def _without_dots(path: Column) -> Column:
+    """Follow ``.`` and ``..`` in a path."""
+    nothing = F.array().cast("array<string>")
+
+    def step(done: Column, name: Column) -> Column:
+        up = F.when(F.size(done) > 1, F.slice(done, 1, F.size(done) - 1)).otherwise(done)
+        return F.when(name == ".", done).when(name == "..", up).otherwise(F.concat(done, F.array(name)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), nothing, step), "/")
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for all addresses of a page.
 
-    Drops the scheme, user, ``www.``, default port, fragment, tracking parameters, index page and
+    Decodes characters that need no code and follows dots in the path.  Drops the scheme, user, ``www.``, default port, fragment, tracking parameters, index page and
     last slash; lower-cases the host and sorts the other parameters.
     """
-    rest = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
+    rest = _plain_characters(F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", ""))
     host = F.lower(F.regexp_extract(rest, r"^(?:[^/?@]*@)?([^/?]*)", 1))
     host = F.regexp_replace(host, r"^www\.|:(80|443)?$", "")
-    path = F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*([^?]*)", 1), r"(/index\.html?)?/*$", "")
+    path = F.regexp_replace(_without_dots(F.regexp_extract(rest, r"^[^/?]*([^?]*)", 1)), r"(/index\.html?)?/*$", "")
     query = F.split(F.regexp_extract(rest, r"\?(.*)$", 1), "&")
     wanted = F.array_sort(F.filter(query, lambda p: (p != "") & ~p.rlike(f"^({TRACKING})(=|$)")))
     return F.concat(host, path, F.when(F.size(wanted) > 0, F.concat(F.lit("?"), F.array_join(wanted, "&"))).otherwise(""))
@@ -91,7 +115,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     def same(name: str) -> Column:
         return F.col("headers")[name] == F.col("stored.headers")[name]
 
-    valid = F.coalesce(same("etag"), same("last-modified"), F.col("digest") == F.col("stored.digest"), F.lit(False))
+    # A "304 Not Modified" answer compares entity tags weakly: the mark of a weak one does not count.
+    tags = [F.regexp_replace(F.col(f"{side}headers")["etag"], "^W/", "") for side in ("", "stored.")]
+    valid = F.coalesce(tags[0] == tags[1], same("last-modified"), F.col("digest") == F.col("stored.digest"), F.lit(False))
     outcome = F.when(F.col("stored").isNull(), "missing").when(valid, "resolved").otherwise("changed")
     updates = F.map_filter("headers", lambda name, _: name.isin(PERMITTED))
     kept = F.map_filter("stored.headers", lambda name, _: ~F.array_contains(F.map_keys(updates), name))

@@ -11,6 +11,7 @@ written in one form.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ MARKERS = {
     "assistant": ["assistant", "ai", "bot", "a", "answer", "agent", "model"],
 }
 _KIND = {name: i for i, role in enumerate(ROLES, 1) for name in MARKERS[role]}
-_MARKER = re.compile(r"^\s*(?:[#*<\[]{0,3}\s*([A-Za-z][\w-]{0,19})\s*[>\]*]{0,3}\s*:|[<\[]([A-Za-z][\w-]{0,19})[>\]])\s*")
+_MARKER = re.compile(r"^\s*(?:[#*<\[]{0,3}\s*([A-Za-z][\w-]{0,19})\s*[>\]*]{0,3}\s*:(?!//)|[<\[]([A-Za-z][\w-]{0,19})[>\]])\s*")
 OTHER_NAME, KINDS, LENGTHS = 4, 5, 5
 STATES = 2 * len(ROLES)
 PARSED = "conv_id long, part long, roles array<string>, rendered string"
@@ -113,12 +114,24 @@ def likeliest_states(texts: list[str], model: RoleModel) -> list[np.ndarray]:
     return [states[a : a + n] for a, n in zip(starts, counts)]
 
 
+def _speaker(line: str) -> str:
+    """The name in front of a line, in lower case, or nothing."""
+    found = _MARKER.match(line)
+    return (found[1] or found[2]).lower() if found else ""
+
+
 def render(text: str, states: np.ndarray) -> tuple[list[str], str]:
-    """The roles of a transcript's turns, and the turns in canonical form without speaker markers."""
+    """The roles of a transcript's turns, and the turns in canonical form without speaker markers.
+
+    An unknown name is a speaker only if several turns start with it; ``Warning: disk full`` stays as it is.
+    """
+    lines = text.split("\n")
+    starts = Counter(_speaker(line) for line, state in zip(lines, states.tolist()) if state % 2 == 0)
     turns: list[tuple[str, list[str]]] = []
-    for line, state in zip(text.split("\n"), states.tolist()):
+    for line, state in zip(lines, states.tolist()):
         if state % 2 == 0:
-            turns.append((ROLES[state // 2], [split_marker(line)[1]]))
+            name = _speaker(line)
+            turns.append((ROLES[state // 2], [split_marker(line)[1] if name in _KIND or starts[name] > 1 else line]))
         else:
             turns[-1][1].append(line)
     return [role for role, _ in turns], "".join(f"<|{role}|>\n" + "\n".join(own) + "\n<|end|>\n" for role, own in turns)

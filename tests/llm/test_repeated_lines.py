@@ -19,8 +19,19 @@ def brute(rows, min_lines, long_line):
         for i in range(len(lines)):
             if len(lines[i]) >= long_line and first[(1, lines[i])] != (d, i):
                 gone.add(i)
-            if i + min_lines <= len(lines) and first[(min_lines, *lines[i : i + min_lines])] != (d, i):
-                gone.update(range(i, i + min_lines))
+        # Follow every run of lines from place to place for as long as its first copy goes on as well.
+        i = 0
+        while i + min_lines <= len(lines):
+            source, at = first[(min_lines, *lines[i : i + min_lines])]
+            if (source, at) == (d, i):
+                i += 1
+                continue
+            n = 1
+            while i + n + min_lines <= len(lines) and first[(min_lines, *lines[i + n : i + n + min_lines])] == (source, at + n):
+                n += 1
+            copied = set(range(at, at + n - 1 + min_lines)) if source == d else set()
+            gone |= set(range(i, i + n - 1 + min_lines)) - copied
+            i += n
         out[d] = (len(lines), len(gone), "\n".join(x for i, x in enumerate(lines) if i not in gone))
     return out
 
@@ -39,6 +50,13 @@ def test_matches_a_dictionary_of_runs(spark, min_lines):
     assert got == brute(rows, min_lines, 40)
 
 
+def test_first_copies_stay_whole(spark):
+    texts = {"a b a b a b end": "a b a b end", "p q r s p q r s p": "p q r s p", "u u u u u u u u v": "u u u v"}
+    docs = spark.createDataFrame([(i, t.replace(" ", "\n")) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.replace("\n", " ") for r in remove_repeated_lines(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_odd_rows(spark):
     text = "a\nb\nc\nd"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, None), (3, "x" * 50 + "\ny")], "doc_id long, text string")

@@ -16,6 +16,24 @@ def test_canonical_addresses(spark):
     assert set(got[:3]) == {"site.example/a?a=1&b=2"} and len(set(got[2:])) == 6 and got[-1] is None
 
 
+def test_codes_and_dots_in_addresses(spark):
+    pairs = {
+        "http://h.example/%7euser/%41": "http://h.example/~user/A",
+        "http://h.example/a/../b/./c": "http://h.example/b/c",
+        "http://h.example/../a%2fb%": "http://h.example/a%2Fb%",
+        "http://h.example/a?q=%c3%a9&p=100%": "http://h.example/a?p=100%&q=%C3%A9",
+    }
+    df = spark.createDataFrame(list(pairs.items()), "a string, b string")
+    for r in df.select("a", canonical_url(F.col("a")).alias("x"), canonical_url(F.col("b")).alias("y")).collect():
+        assert r.x == r.y, r.a
+
+
+def test_weak_tags_match_strong_ones(spark):
+    at = datetime(2026, 1, 1)
+    rows = [(1, "u", at, 200, {"ETag": '"x"'}, "d", ""), (2, "u", at, 304, {"ETag": 'W/"x"'}, None, ""), (3, "u", at, 304, {"ETag": 'W/"y"'}, None, "")]
+    assert {r.record_id: r.outcome for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()} == {2: "resolved", 3: "changed"}
+
+
 def test_matches_a_search_through_all_earlier_responses(spark):
     rng, start = random.Random(4), datetime(2026, 1, 1)
     # Made-up captures: few addresses over some days, so that revisits often look back over hours.

@@ -55,3 +55,12 @@ def test_rendering_and_odd_rows(spark):
     assert got[1].rendered == "<|user|>\nhi?\n<|end|>\n<|assistant|>\nhello there\nand welcome to everyone who came here today to read with all of us now.\n<|end|>\n"
     assert got[None].roles == got[2].roles == [] and got[3].roles
     assert tr.parse_transcripts(known.limit(0), model).count() == 0
+
+
+def test_text_that_looks_like_a_speaker_stays():
+    # Made-up turns; Ana speaks twice, so her name is a marker, and the other words before colons are text.
+    text = "Ana: is it up?\nhttps://x.example is down\nAna: sure?\nWarning: disk full\nBot: ok"
+    roles, rendered = tr.render(text, np.array([2, 4, 2, 4, 4]))
+    assert roles == ["user", "assistant", "user", "assistant", "assistant"]
+    turns = rendered.split("<|end|>\n")
+    assert [t.split("\n")[1] for t in turns[:-1]] == ["is it up?", "https://x.example is down", "sure?", "Warning: disk full", "ok"]
