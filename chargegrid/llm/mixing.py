@@ -81,13 +81,13 @@ def mix_sources(
     their own.  Sources without any word have no weight and come once.  Rows that repeat an id share
     a block.  Input columns named ``epoch`` or ``position`` are replaced.
     """
-    name, block = "_mix_source", "_mix_block"
+    name, block, columns = "own_source", "block", [c for c in docs.columns if c not in ("epoch", "position")]
     keyed = docs.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("epoch", "position")],
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias(name),
         F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS)).alias(block),
     )
-    tokens = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^ \t-\r]+"))
+    tokens = F.regexp_count(F.coalesce(F.col("row")[text_col], F.lit("")), F.lit(r"[^ \t-\r]+"))
     blocks = stored(keyed.groupBy(name, block).agg(F.sum(tokens).alias("tokens")), "mixing-blocks")
     totals = blocks.groupBy(name).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     exponent = find_exponent(totals, entropy, max_repeats)
@@ -99,12 +99,12 @@ def mix_sources(
     planned = blocks.withColumn("total", F.sum("tokens").over(per_source)).withColumn("passes", F.round(passes, 9))
     middle = F.sum("tokens").over(order) - F.col("tokens") / 2
     extra = (middle < (F.col("passes") - F.floor("passes")) * F.col("total")).cast("int")
-    plan = planned.select(name, block, F.col("passes").alias("_passes"), (F.floor("passes") + extra).cast("int").alias("_times"))
+    plan = planned.select(name, block, "passes", (F.floor("passes") + extra).cast("int").alias("times"))
 
-    dealt = join_dimension(keyed, plan.where("_times > 0"), [name, block])
-    repeated = dealt.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-    position = (F.col("epoch") + _drawn(seed, "epoch", name, block)) / F.greatest("_passes", "_times")
-    return repeated.withColumn("position", position).drop(name, block, "_passes", "_times")
+    dealt = join_dimension(keyed, plan.where("times > 0"), [name, block])
+    repeated = dealt.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    position = (F.col("epoch") + _drawn(seed, "epoch", name, block)) / F.greatest("passes", "times")
+    return repeated.select(*[F.col("row")[c].alias(c) for c in columns], "epoch", position.alias("position"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.llm.words import mix
@@ -306,7 +306,13 @@ def segment(texts: list[str], keys: list[int], vocabulary: Vocabulary, k: int) -
 
 
 def sampled_segmentations(
-    docs: DataFrame, model_path: str, k: int = 2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model_path: str,
+    k: int = 2,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    key: Column | None = None,
 ) -> DataFrame:
     """``(doc_id, sample, ids, log_prob, inclusion)``: up to ``k`` distinct segmentations of each text.
 
@@ -315,8 +321,8 @@ def sampled_segmentations(
     makes sums over samples unbiased.  ``decode`` gives the exact text back.
 
     Null and empty texts give the segmentation of an empty text, the single leading space.
-    Rows without an id share one key.  Repeated rows get equal samples.  Other columns are
-    not read.
+    Rows without an id share one key.  Repeated rows get equal samples, unless a ``key`` is given
+    that tells them apart.  Other columns are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -346,11 +352,26 @@ def sampled_segmentations(
                 start = end
 
     rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("key"), F.col(text_col).alias("text")
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.col(id_col) if key is None else key, F.lit(seed)).alias("key"), F.col(text_col).alias("text")
     )
     return rows.mapInArrow(cut, SEGMENTED)
 
 
+def decoded_segmentations(segmented: DataFrame, model_path: str) -> DataFrame:
+    """``segmented`` with one more column, ``text``: exactly the text that each row's ``ids`` were cut from.
+
+    Rows without ids have no text.  An input column named ``text`` is replaced.
+    """
+    ship_package(segmented.sparkSession)
+    shared = segmented.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
+
+    @F.pandas_udf("string")
+    def text(ids):
+        return ids.map(lambda own: None if own is None else decode(shared.value, own.tolist()))
+
+    return segmented.withColumn("text", text("ids"))
+
+
 def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two sampled segmentations of every document, with the model that ``TOKENIZER_DIR`` holds."""
     return sampled_segmentations(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

@@ -41,13 +41,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document at least once, and those of small sources up to twice."""
-    return mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    """Every document at least once, and those of small sources up to twice, in the order of the mixture."""
+    mixed = mix_sources(docs, max_repeats=2.0)
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One sampled segmentation of every document."""
-    return sampled_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL), k=1)
+    """One sampled segmentation of every row, so that a document which comes twice is cut in two ways."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    return sampled_segmentations(docs, model, k=1, key=F.monotonically_increasing_id())
 
 
 STAGES = [

@@ -46,8 +46,9 @@ def test_budget_thins_out(spark):
 
 def test_odd_rows(spark):
     rows = [(1, None, "a", "x"), (2, "", None, "x"), (None, "one two", None, "x"), (3, "w " * 9, "a", "x"), (3, "w " * 9, "a", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch string")
+    docs = spark.createDataFrame([(*r, 7, "y") for r in rows], "doc_id long, text string, source string, epoch string, passes int, `row` string")
     mixed = mix_sources(docs, max_repeats=2.0)
-    assert mixed.columns == ["doc_id", "text", "source", "epoch", "position"]
+    assert mixed.columns == ["doc_id", "text", "source", "passes", "row", "epoch", "position"]
+    assert {(r.passes, r.row) for r in mixed.collect()} == {(7, "y")}
     assert {r.doc_id for r in mixed.collect()} == {1, 2, 3, None}
     assert mix_sources(docs.limit(0), max_repeats=2.0).count() == 0
