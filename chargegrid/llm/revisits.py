@@ -31,7 +31,8 @@ def _plain_characters(text: Column) -> Column:
         return F.when(code.rlike("^[0-9A-F]{2}$"), F.concat(shown, part.substr(F.lit(3), F.length(part)))).otherwise(F.concat(F.lit("%"), part))
 
     parts = F.split(text, "%")
-    return F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), plain), ""))
+    decoded = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), plain), ""))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def _without_dots(path: Column) -> Column:
@@ -42,7 +43,8 @@ def _without_dots(path: Column) -> Column:
         up = F.when(F.size(done) > 1, F.slice(done, 1, F.size(done) - 1)).otherwise(done)
         return F.when(name == ".", done).when(name == "..", up).otherwise(F.concat(done, F.array(name)))
 
-    return F.array_join(F.aggregate(F.split(path, "/"), nothing, step), "/")
+    followed = F.array_join(F.aggregate(F.split(path, "/"), nothing, step), "/")
+    return F.when(path.contains("/."), followed).otherwise(path)
 
 
 def canonical_url(url: Column) -> Column:
