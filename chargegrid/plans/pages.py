@@ -6,56 +6,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.operators.conform import clean_cells, require_rows
-from chargegrid.operators.extract import card_errors, extract_cards, label_column, listing_cards, page_card_counts
+from chargegrid.operators.extract import card_errors, extract_cards, label_column, page_card_counts
 from chargegrid.operators.joins import join_dimension
-from chargegrid.operators.keys import with_dense_id
 from chargegrid.schemas import LISTING_COLUMNS
 from chargegrid.session import scratch_path, stored
+from chargegrid.sources.archives import read_page_archives, write_page_archives
 from chargegrid.sources.layers import built_table
 from chargegrid.sources.staging import write_staging_csv
-from chargegrid.sources.tables import read_pages
+from chargegrid.sources.tables import read_pages, spread
 
 CARD_KEY = ["page_id", "item_pos"]
 
 
+def split_cards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Listing cards of the pages, extracted once and stored, and the cards among them that failed."""
+    cards = stored(extract_cards(pages, with_pairs=False), "cards")
+    kept = cards.where(F.col("has_anchor") & F.col("error").isNull()).select(*CARD_KEY, *LISTING_COLUMNS)
+    return kept, cards.where(F.col("error").isNotNull()).select(*CARD_KEY, "error")
+
+
+def scrape_to_staging_file(pages: DataFrame, path: str) -> DataFrame:
+    """Extract every card and write the staging CSV at ``path``; returns the failing cards.
+
+    The run stops before writing when no card is found.
+    """
+    cards, failed = split_cards(pages)
+    write_staging_csv(require_rows(cards, "stored listing pages"), path)
+    return failed
+
+
 def scrape_pages_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing card of the stored pages as a staging row (page_id, item_pos, 16 columns).
 
-    The rows are also written as the staging CSV in the shared checkpoint folder.  When no page
-    yields a card the job fails and no CSV is written.
+    The rows are also written as the staging CSV in the shared checkpoint folder, and cards that failed
+    to ``build_bronze.failed_cards``.  When no page yields a card the job fails and writes neither.
     """
-    cards = stored(listing_cards(read_pages(spark, data_dir)), "cards")
+    cards, failed = split_cards(read_pages(spark, data_dir))
     write_staging_csv(require_rows(cards, "stored listing pages"), scratch_path(spark, "staging"))
+    built_table(failed, "bronze", "failed_cards")
     return cards
 
 
-def scrape_to_staging_file(pages: DataFrame, path: str) -> DataFrame:
-    """Extract every card and write the staging CSV at ``path``; returns the failing cards.
+def load_bronze_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards straight to bronze, skipping the CSV hop, with the same cell cleaning.
 
-    Cards are extracted once (persisted), the run stops before writing when
-    no card is found, and failing cards are returned for reporting while the
-    rest are written.
+    Replaces ``build_bronze.bronze_table``, and ``build_bronze.failed_cards`` with the cards that failed.
+    When no page yields a card the job fails and both tables stay as they were.
     """
-    cards = extract_cards(pages).persist()
-    kept = cards.where(F.col("has_anchor") & F.col("error").isNull())
-    require_rows(kept, "stored listing pages")
-    write_staging_csv(kept, path)
-    return cards.where(F.col("error").isNotNull()).select("page_id", "item_pos", "error")
+    cards, failed = split_cards(read_pages(spark, data_dir))
+    cleaned = clean_cells(require_rows(cards, "stored listing pages"), LISTING_COLUMNS)
+    built_table(failed, "bronze", "failed_cards")
+    keyed = cleaned.select(F.monotonically_increasing_id().alias("id"), *CARD_KEY, *LISTING_COLUMNS)
+    return built_table(keyed, "bronze", "bronze_table")
 
 
-def bronze_from_pages(pages: DataFrame, with_ids: bool = True) -> DataFrame:
-    """Cards straight to bronze, skipping the CSV hop, with the same cell cleaning."""
-    cleaned = clean_cells(listing_cards(pages), LISTING_COLUMNS)
-    if not with_ids:
-        return cleaned
-    keyed = with_dense_id(cleaned, "id", CARD_KEY)
-    require_rows(keyed, "stored listing pages")
-    return keyed.select("id", *CARD_KEY, *LISTING_COLUMNS)
+def staging_from_archives(spark: SparkSession, archives: str, staging: str) -> DataFrame:
+    """Listing cards of the pages kept in web archives, each with its page's address and fetch time.
 
+    Writes the staging CSV at ``staging``, and cards that failed to ``build_bronze.failed_cards``; when no
+    page yields a card the job fails and writes neither.  Records are told apart by a number of their own,
+    so archives may hold the same page twice.
+    """
+    numbered = read_page_archives(spark, archives).withColumn("record", F.monotonically_increasing_id())
+    records = stored(numbered, "archived-pages")
+    cards, failed = split_cards(records.select(F.col("record").alias("page_id"), "html"))
+    origin = records.select("record", F.col("page_id").alias("page"), "url", "fetched_at")
 
-def load_bronze_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows from stored pages; ``id`` follows (page_id, item_pos)."""
-    return bronze_from_pages(read_pages(spark, data_dir))
+    def placed(rows: DataFrame) -> DataFrame:
+        known = rows.join(origin, rows["page_id"] == origin["record"]).drop("page_id", "record")
+        return known.withColumnRenamed("page", "page_id")
+
+    write_staging_csv(require_rows(cards, "archived pages"), staging)
+    built_table(placed(failed).select(*CARD_KEY, "error"), "bronze", "failed_cards")
+    return placed(cards).select("page_id", "item_pos", "url", "fetched_at", *LISTING_COLUMNS)
+
+
+def page_archives_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages put into compressed web archives, and the listings extracted from those files alone."""
+    archives = scratch_path(spark, "archives")
+    write_page_archives(spread(read_pages(spark, data_dir), "page_id"), archives)
+    return staging_from_archives(spark, archives, scratch_path(spark, "staging"))
 
 
 def item_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +156,9 @@ def newest_cards(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     newest = newest_fetches(pages)
     bodies = join_dimension(pages.select("page_id", "html"), newest.select("page_id"), "page_id", "left_semi")
-    cards = stored(extract_cards(bodies, with_pairs=False), "cards")
-    kept = cards.where(F.col("has_anchor") & F.col("error").isNull())
-    placed = join_dimension(kept, newest, "page_id")
-    return (
-        placed.select("url", "page_id", "fetched_at", "item_pos", *LISTING_COLUMNS),
-        cards.where(F.col("error").isNotNull()).select("page_id", "item_pos", "error"),
-    )
+    cards, failed = split_cards(bodies)
+    placed = join_dimension(cards, newest, "page_id")
+    return placed.select("url", "page_id", "fetched_at", "item_pos", *LISTING_COLUMNS), failed
 
 
 def page_extraction_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
