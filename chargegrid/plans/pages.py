@@ -93,12 +93,13 @@ def item_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_errors(read_pages(spark, data_dir))
 
 
-def spec_pairs_of(pages: DataFrame) -> DataFrame:
-    """One row per labelled child of each kept card's specification block."""
+def spec_pairs_of(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per labelled child of each kept card's specification block, with ``columns`` of the card."""
     cards = extract_cards(pages).where(F.col("has_anchor") & F.col("error").isNull())
-    exploded = cards.select(*CARD_KEY, F.posexplode("specs").alias("pos", "pair"))
+    exploded = cards.select(*CARD_KEY, *columns, F.posexplode("specs").alias("pos", "pair"))
     return exploded.select(
         *CARD_KEY,
+        *columns,
         (F.col("pos") + 1).cast("int").alias("spec_pos"),
         F.col("pair.label").alias("label"),
         F.col("pair.value").alias("value"),
