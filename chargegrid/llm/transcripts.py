@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chargegrid.session import ship_package
 
@@ -120,18 +121,21 @@ def _speaker(line: str) -> str:
     return (found[1] or found[2]).lower() if found else ""
 
 
-def render(text: str, states: np.ndarray) -> tuple[list[str], str]:
+def render(text: str, states: np.ndarray, own: slice = slice(None)) -> tuple[list[str], str]:
     """The roles of a transcript's turns, and the turns in canonical form without speaker markers.
 
     An unknown name is a speaker only if several turns start with it; ``Warning: disk full`` stays as it is.
+    Only the lines of ``own`` are written; if they begin within a turn, its role opens them again.
     """
-    lines = text.split("\n")
-    starts = Counter(_speaker(line) for line, state in zip(lines, states.tolist()) if state % 2 == 0)
+    lines = list(zip(text.split("\n"), states.tolist()))
+    starts = Counter(_speaker(line) for line, state in lines if state % 2 == 0)
     turns: list[tuple[str, list[str]]] = []
-    for line, state in zip(lines, states.tolist()):
+    for line, state in lines[own]:
         if state % 2 == 0:
             name = _speaker(line)
             turns.append((ROLES[state // 2], [split_marker(line)[1] if name in _KIND or starts[name] > 1 else line]))
+        elif not turns:
+            turns.append((ROLES[state // 2], [line]))
         else:
             turns[-1][1].append(line)
     return [role for role, _ in turns], "".join(f"<|{role}|>\n" + "\n".join(own) + "\n<|end|>\n" for role, own in turns)
@@ -146,19 +150,53 @@ def train_roles(labelled: DataFrame, most_rows: int = 2_000) -> RoleModel:
     return fit_roles([(r.text, r.states) for r in sample.orderBy("h", "text").limit(most_rows).collect()])
 
 
+def transcript_parts(turns: DataFrame, part_turns: int = 256, context_turns: int = 32) -> DataFrame:
+    """Transcripts from rows of one turn each, long conversations in parts with the turns around them.
+
+    ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``states`` of the text's lines.  ``before`` and ``after``
+    hold up to ``context_turns`` turns of the neighbouring parts, or null where there are none.  So no task
+    holds a whole conversation, and a part's roles are judged by what stands on both sides of it.  A null
+    text is empty, and turns without a number come first.
+    """
+    number = F.coalesce("turn", F.lit(0)).cast("long")
+    part, place = F.floor(number / part_turns), F.pmod(number, F.lit(part_turns))
+
+    def goes_to(part: Column, column: str) -> Column:
+        return F.struct(part.alias("part"), F.lit(column).alias("column"))
+
+    uses = F.array_compact(
+        F.array(
+            goes_to(part, "text"),
+            F.when(place >= part_turns - context_turns, goes_to(part + 1, "before")),
+            F.when((place < context_turns) & (part != 0), goes_to(part - 1, "after")),
+        )
+    )
+    said = F.struct("turn", F.coalesce("text", F.lit("")).alias("text"), "states").alias("said")
+    used = turns.select("conv_id", F.explode(uses).alias("use"), said).select("conv_id", "use.*", "said")
+    columns = [F.sort_array(F.collect_list(F.when(F.col("column") == c, F.col("said")))).alias(c) for c in ("before", "text", "after")]
+    parts = used.groupBy("conv_id", "part").agg(*columns).where(F.size("text") > 0)
+    texts = [F.when(F.size(c) > 0, F.array_join(f"{c}.text", "\n")).alias(c) for c in ("before", "text", "after")]
+    return parts.select("conv_id", "part", *texts, F.flatten("text.states").alias("states"))
+
+
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """``(conv_id, part, roles, rendered)`` for every transcript.
 
-    ``transcripts`` has ``conv_id``, ``part`` (for conversations stored in pieces) and ``text``.  A null
-    or empty text has no turns.  Rows are parsed one by one, so repeated rows give equal results
+    ``transcripts`` has ``conv_id``, ``part`` (for conversations stored in pieces) and ``text``.  Columns ``before``
+    and ``after``, if present, are what stands around the text; they help to find its roles and are not written.
+    A null or empty text has no turns.  Rows are parsed one by one, so repeated rows give equal results
     and ids may be null; other columns are not read.
     """
     ship_package(transcripts.sparkSession)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [render(t, s) if t else ([], "") for t, s in zip(texts, likeliest_states(texts, model))]
+            rows = list(zip(*[batch.column(c).to_pylist() for c in ("before", "text", "after")]))
+            wholes = ["\n".join(t for t in row if t is not None) if row[1] else "" for row in rows]
+            found = []
+            for (before, text, _), whole, states in zip(rows, wholes, likeliest_states(wholes, model)):
+                start = 0 if before is None else before.count("\n") + 1
+                found.append(render(whole, states, slice(start, start + text.count("\n") + 1)) if text else ([], ""))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("conv_id"),
@@ -169,5 +207,6 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
                 ["conv_id", "part", "roles", "rendered"],
             )
 
-    rows = transcripts.selectExpr("CAST(conv_id AS LONG) conv_id", "CAST(part AS LONG) part", "text")
+    around = [F.col(c) if c in transcripts.columns else F.lit(None).cast("string").alias(c) for c in ("before", "after")]
+    rows = transcripts.select(F.col("conv_id").cast("long"), F.col("part").cast("long"), "text", *around)
     return rows.mapInArrow(parse, PARSED)

@@ -64,3 +64,23 @@ def test_text_that_looks_like_a_speaker_stays():
     assert roles == ["user", "assistant", "user", "assistant", "assistant"]
     turns = rendered.split("<|end|>\n")
     assert [t.split("\n")[1] for t in turns[:-1]] == ["is it up?", "https://x.example is down", "sure?", "Warning: disk full", "ok"]
+
+
+def test_long_chats_get_the_roles_of_one_piece(spark):
+    # A made-up chat of 600 turns: a third have no marker, one speaker has an unknown name, some turns have two lines.
+    rng, turns = random.Random(4), []
+    for i in range(600):
+        role = 1 + i % 2
+        marker = "" if rng.random() < 0.3 else ("Q: " if role == 1 else "Zoe: ")
+        text = marker + ("and how is it done?" if role == 1 else "it is done like this, step by step")
+        turns.append((7, i, text + "\nmore" * (i % 5 == 0), [2 * role] + [2 * role + 1] * (i % 5 == 0)))
+    turns += [(8, None, None, [None]), (9, 300, "Q: and how is it so late?", [2])]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, text string, states array<int>")
+    whole, parts = tr.transcript_parts(df, part_turns=1000), tr.transcript_parts(df, part_turns=64, context_turns=16)
+    model = tr.train_roles(whole)
+    in_one = {r.conv_id: r for r in tr.parse_transcripts(whole, model).collect()}
+    pieces = sorted(tr.parse_transcripts(parts, model).where("conv_id = 7").collect(), key=lambda r: r.part)
+    assert len(pieces) == 10
+    assert sum((p.roles for p in pieces), []) == in_one[7].roles == ["user", "assistant"] * 300
+    assert "".join(p.rendered for p in pieces) == in_one[7].rendered
+    assert in_one[8].roles == [] and in_one[9].roles == ["user"]
