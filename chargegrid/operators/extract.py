@@ -39,13 +39,24 @@ PAGE_COUNT_SCHEMA = T.StructType(
 )
 
 
+# Pages turned into Python strings at a time; their cards leave as one Arrow batch.
+PAGES_AT_ONCE = 32
+
+
+def _few_at_a_time(batches):
+    """The same rows in batches of ``PAGES_AT_ONCE``, so that a task's memory does not follow the size it is sent."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
 def _card_batches(batches, with_pairs: bool = True):
     import pyarrow as pa
 
     from chargegrid.operators.html_cards import cards
 
     names = [f.name for f in CARD_SCHEMA.fields]
-    for batch in batches:
+    for batch in _few_at_a_time(batches):
         cols = {n: [] for n in names}
         ids = batch.column("page_id").to_pylist()
         pages = batch.column("html").to_pylist()
@@ -66,7 +77,7 @@ def _count_batches(batches):
 
     from chargegrid.operators.html_cards import cards
 
-    for batch in batches:
+    for batch in _few_at_a_time(batches):
         ids, counts, errors = [], [], []
         for page_id, html in zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist()):
             n = e = 0

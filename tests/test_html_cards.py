@@ -111,3 +111,17 @@ def test_nested_cards_and_scopes():
     first, second = list(cards(outer))
     assert first[1]["company"] == "Outer" and first[1]["price_raw"] == "£1" and first[1]["drivetrain"] == ""
     assert second[1]["company"] == "Inner"
+
+
+def test_pages_are_read_few_at_a_time():
+    import pyarrow as pa
+
+    from chargegrid.operators.extract import PAGES_AT_ONCE, _card_batches, _count_batches
+
+    # A made-up page with one card.
+    html = '<div class="list-item"><a class="title" href="/x"><span>Skyra</span> One</a></div>'
+    n = 2 * PAGES_AT_ONCE + 1
+    sent = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [html] * n})
+    for read in (_card_batches, _count_batches):
+        got = [b.column("page_id").to_pylist() for b in read([sent])]
+        assert len(got) == 3 and sum(got, []) == list(range(n))
