@@ -13,13 +13,13 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
 from chargegrid.session import ship_package
 
@@ -27,6 +27,9 @@ FORMAT = "page_archive"
 PAGE_SCHEMA = "page_id long, url string, fetched_at timestamp, http_status int, html string"
 SPLIT_BYTES = 64 << 20
 CHUNK = 1 << 16
+# Page text that a task holds as Python strings, when reading and when writing.
+BATCH_BYTES = 4 << 20
+ROWS_AT_ONCE = 32
 GZIP_START = b"\x1f\x8b\x08"
 
 
@@ -82,6 +85,27 @@ def unpack_responses(data: bytes) -> Iterator[tuple]:
         )
 
 
+def page_batches(pages: Iterable[tuple]) -> Iterator:
+    """Pages as Arrow batches of about ``BATCH_BYTES`` of text."""
+    import pyarrow as pa
+
+    fetched = pa.timestamp("us", tz="UTC")
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("fetched_at", fetched), ("http_status", pa.int32()), ("html", pa.string())])
+
+    def packed(rows: list[tuple]):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    rows, size = [], 0
+    for page in pages:
+        rows.append(page)
+        size += len(page[-1])
+        if size >= BATCH_BYTES:
+            yield packed(rows)
+            rows, size = [], 0
+    if rows:
+        yield packed(rows)
+
+
 def _unpack_member(file: io.BufferedReader, at: int) -> tuple[bytes, int]:
     """The content of the gzip member that starts at ``at``, and where the next one starts."""
     file.seek(at)
@@ -137,7 +161,10 @@ class ArchiveReader(DataSourceReader):
             for start in range(0, f.size, self.split_bytes)
         ] or [ArchivePart("", 0, 0)]
 
-    def read(self, partition: ArchivePart) -> Iterator[tuple]:
+    def read(self, partition: ArchivePart) -> Iterator:
+        return page_batches(self.pages(partition))
+
+    def pages(self, partition: ArchivePart) -> Iterator[tuple]:
         if not partition.path:
             return
         store, _ = _file_system(self.folder)
@@ -148,7 +175,7 @@ class ArchiveReader(DataSourceReader):
                 yield from unpack_responses(data)
 
 
-class ArchiveWriter(DataSourceWriter):
+class ArchiveWriter(DataSourceArrowWriter):
     """Writes one file per task, under a name that a repeated task uses again."""
 
     def __init__(self, folder: str):
@@ -161,8 +188,10 @@ class ArchiveWriter(DataSourceWriter):
         name = f"{path}/pages-{self.run}-{task.partitionId():05d}.warc.gz"
         draft = f"{name}.{task.taskAttemptId()}"
         with store.open_output_stream(draft, compression=None) as out:
-            for row in iterator:
-                out.write(pack_record(row.page_id, row.url, row.fetched_at, row.http_status, row.html))
+            for batch in iterator:
+                for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    for row in batch.slice(start, ROWS_AT_ONCE).to_pylist():
+                        out.write(pack_record(row["page_id"], row["url"], row["fetched_at"], row["http_status"], row["html"]))
         store.move(draft, name)
         return WriterCommitMessage()
 

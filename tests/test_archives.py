@@ -77,3 +77,14 @@ def test_pages_without_cards_leave_the_bronze_table(spark, tmp_path):
         with pytest.raises(EmptyInputError):
             job(spark, bare)
     assert spark.table("build_bronze.bronze_table").count() == 1
+
+
+def test_pages_leave_an_archive_in_batches_of_bounded_size():
+    from chargegrid.sources.archives import BATCH_BYTES, page_batches
+
+    text = "x" * (BATCH_BYTES // 4)
+    pages = [(i, "u", None, 200, text) for i in range(9)]
+    batches = list(page_batches(pages))
+    assert [b.num_rows for b in batches] == [4, 4, 1]
+    assert [i for b in batches for i in b.column("page_id").to_pylist()] == list(range(9))
+    assert not list(page_batches([]))
