@@ -100,3 +100,14 @@ def test_reports_count_a_popular_model_without_pairing_its_rows(spark):
     assert (segment.rows, segment.median_price) == (16_000_000, 11_000)
     best = best_gold_rows(bronze, "price_gbp", 5, True, ["price_gbp"]).collect()
     assert [r.price_gbp for r in best] == [12_000] * 5
+
+
+def test_running_ids_take_little_space(spark, tmp_path):
+    from chargegrid.sources.layers import Layers
+
+    layers = Layers(spark, str(tmp_path), prefix="space")
+    layers.create_layers()
+    rows = 400_000
+    assert layers.replace(spark.range(rows), "silver", "ids") == rows
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < rows / 2
+    assert layers.table("silver", "ids").selectExpr("sum(id)").first()[0] == rows * (rows - 1) // 2
