@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from chargegrid.plans import dependencies
 from chargegrid.plans.dependencies import column_dependencies, dependency_rows
 from chargegrid.schemas import LISTING_COLUMNS
 
@@ -63,3 +64,18 @@ def test_given_listings(spark, odd):
     listings = spark.read.parquet(f"{odd}/bronze_listings.parquet").select(*LISTING_COLUMNS).collect()
     rows = [tuple(fold_py(clean_py(v)) for v in r) for r in listings]
     assert collected(column_dependencies(spark, odd)) == brute(rows, LISTING_COLUMNS, 0.05)
+
+
+def test_rows_move_once_for_each_column_and_frequent_values_stay_exact(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(str(rng.randrange(3)), str(i % 2), str(rng.randrange(90)), str(i // 3), None if i % 7 else "x") for i in range(900)]
+    columns = ["class", "seat", "range", "model", "note"]
+    made, dealt = [], dependencies._dealt
+    monkeypatch.setattr(dependencies, "_dealt", lambda *a: made.append(dealt(*a)) or made[-1])
+    expected = brute(rows, columns, 0.6)
+    for most_alike in (1_000_000, 100, 5):
+        # With the lower limits, values as frequent as these are too many for one task.
+        monkeypatch.setattr(dependencies, "MOST_ALIKE", most_alike)
+        assert collected(dependency_rows(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), columns, 0.6)) == expected
+        assert made[-1].count() <= len(set(rows)) * len(columns)
+    assert len(made) == 3 and len(expected) > 5
