@@ -3,6 +3,7 @@
 The search is exact and does not compare all models of a segment.  Each segment is cut into
 cells at quantiles of the compared measures.  Every model first meets its own cell, which
 gives it a bound; then it meets only those other cells that lie nearer than the bound.
+Cells are looked up through blocks of neighbouring ones, so most are never looked at.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ RIVALS = 5
 CELL_ROWS = 64
 # At most so many slices of each measure: 7 ** 5 cells a segment, whatever the number of models.
 MOST_SLICES = 7
+# Cells that agree in the slices of all but the last two measures form a block.
+BLOCK_CELLS = (MOST_SLICES + 1) ** 2
 
 
 def difference(a: Column, b: Column) -> Column:
@@ -35,8 +38,24 @@ def _distance(a: str, b: str) -> Column:
 
 
 def _least_distance() -> Column:
-    """From a model to the nearest corner or side of a cell."""
-    return reduce(add, [difference(F.col(m), F.greatest(f"low_{m}", F.least(f"high_{m}", m))) for m in COMPARED])
+    """From a model to the nearest corner or side of a cell, less a trifle for rounding."""
+    sides = [f"greatest(0D, 1 - {m} / low_{m}, 1 - high_{m} / {m})" for m in COMPARED]
+    return F.expr(" + ".join(sides)) - 1e-9
+
+
+def _borders(lows: list[str], highs: list[str]) -> list[Column]:
+    """The least and greatest value of every compared measure, taken from the named columns."""
+    return [F.min(c).alias(f"low_{m}") for m, c in zip(COMPARED, lows)] + [F.max(c).alias(f"high_{m}") for m, c in zip(COMPARED, highs)]
+
+
+def _cell_borders(models: DataFrame) -> DataFrame:
+    """Every cell with models in it: its block, and the range of each measure."""
+    block = F.floor(F.col("rival_cell") / BLOCK_CELLS).alias("block")
+    return models.groupBy("class", F.col("cell").alias("rival_cell")).agg(*_borders(COMPARED, COMPARED)).select("*", block)
+
+
+def _block_borders(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("class", "block").agg(*_borders([f"low_{m}" for m in COMPARED], [f"high_{m}" for m in COMPARED]))
 
 
 def _in_cells(models: DataFrame) -> DataFrame:
@@ -84,10 +103,11 @@ def rival_rows(catalogue: DataFrame) -> DataFrame:
     bound = F.when(F.col("found") == RIVALS, F.col("fifth")).otherwise(farthest)
     bounded = models.join(found, KEY, "left").select(*models.columns, bound.alias("bound"))
 
-    borders = [f(m).alias(f"{name}_{m}") for m in COMPARED for name, f in (("low", F.min), ("high", F.max))]
-    cells = models.groupBy("class", F.col("cell").alias("rival_cell")).agg(*borders)
-    others = join_dimension(bounded, cells, "class").where(F.col("cell") != F.col("rival_cell")).where(_least_distance() <= F.col("bound"))
-    searches = others.select(*models.columns, "bound", "rival_cell")
+    cells = stored(_cell_borders(models), "cells")
+    searched = [*models.columns, "bound"]
+    near_blocks = join_dimension(bounded, _block_borders(cells), "class").where(_least_distance() <= F.col("bound")).select(*searched, "block")
+    others = join_dimension(near_blocks, cells, ["class", "block"]).where(F.col("cell") != F.col("rival_cell")).where(_least_distance() <= F.col("bound"))
+    searches = others.select(*searched, "rival_cell")
     return _best(near.select(*columns).unionByName(met(searches))).select(*KEY, "rival_rank", "rival_company_key", "rival_model_key", "distance")
 
 

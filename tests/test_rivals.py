@@ -57,3 +57,17 @@ def test_rivals_of_the_catalogue(spark, folder, request):
 
 def test_no_models_no_rivals(spark):
     assert rivals.rival_rows(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_cells_are_found_through_far_fewer_blocks(spark, monkeypatch):
+    monkeypatch.setattr(rivals, "CELL_ROWS", 3)
+    rng = random.Random(3)
+    rows = [("c", f"m{i}", "A", *[rng.randrange(1, 400) for _ in range(5)]) for i in range(3200)]
+    models = rivals._in_cells(spark.createDataFrame(rows, SCHEMA))
+    cells = rivals._cell_borders(models)
+    blocks = rivals._block_borders(cells).collect()
+    assert len(blocks) == 4**3 and cells.count() > 10 * len(blocks)
+    of_block = {b.block: b for b in blocks}
+    for cell in cells.collect():
+        block = of_block[cell.block]
+        assert all(block[f"low_{m}"] <= cell[f"low_{m}"] and cell[f"high_{m}"] <= block[f"high_{m}"] for m in rivals.COMPARED)
