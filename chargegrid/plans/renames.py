@@ -7,14 +7,21 @@ and a common word brings no one together.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargegrid.operators.joins import join_dimension
+from chargegrid.operators.keys import with_dense_id
 from chargegrid.plans.history import KEY, keyed_rows
 from chargegrid.session import stored
 from chargegrid.sources.tables import read_bronze, read_listing_rows
 
 SIMILAR = 0.6
+# Numbers of 64 bits that sum up a name's pieces.
+WORDS = 4
 
 
 def name_pieces(name: str) -> Column:
@@ -24,19 +31,27 @@ def name_pieces(name: str) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: text.substr(i, F.lit(3))))
 
 
-def _rarest(models: DataFrame, counts: DataFrame, least: float) -> DataFrame:
-    """``models`` once for each of the rarest pieces, one of which any similar name has among its own.
+def _ranked(models: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``models`` with their pieces as ``ranks``, rarest first, and as a bit map of four numbers, ``bits``."""
+    pieces = join_dimension(models.select("id", "company_key", F.explode("pieces").alias("piece")), ranks, "piece")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("rank", F.lit(64)))
+    word = F.pmod(F.floor(F.col("rank") / 64), F.lit(WORDS))
+    bits = [F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i in range(WORDS)]
+    return pieces.groupBy("id", "company_key").agg(F.sort_array(F.collect_list("rank")).alias("ranks"), *bits)
+
+
+def _first_pieces(names: DataFrame, least: float) -> DataFrame:
+    """``names`` once for each of the rarest pieces by which a similar name can be met, at ``place`` in their order.
 
-    Names that share at least ``least`` of their pieces differ in fewer than the rest, so of any order that
-    both follow, so many first pieces and one more cannot all be missing in the other.
+    Similar names share at least ``least`` of the longer one's pieces and 2 * ``least`` / (1 + ``least``) of the
+    shorter one's.  So their first common piece is among the ``near`` ones of the shorter name, which are
+    fewer, and among those returned here of the longer.
     """
-    pieces = models.select("id", F.explode("pieces").alias("piece")).join(counts, "piece", "left")
-    ordered = pieces.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("models", F.lit(0)).alias("models"), "piece"))).alias("ordered"))
-    size = F.size("ordered")
+    size = F.size("ranks")
     # A tiny allowance keeps a product like 0.6 * 5 from being rounded up to 4.
-    needed = size - F.ceil(size * least - 1e-9) + 1
-    first = ordered.select("id", F.explode(F.slice("ordered", F.lit(1), needed.cast("int"))).alias("first"))
-    return first.join(models, "id").select("id", "company_key", "model_key", "pieces", F.col("first.piece").alias("piece"))
+    first, nearest = (size - F.ceil(size * share - 1e-9) + 1 for share in (least, 2 * least / (1 + least)))
+    placed = names.select("*", F.posexplode(F.slice("ranks", F.lit(1), first.cast("int"))).alias("before", "rank"))
+    return placed.select("*", size.alias("size"), (F.col("before") + 1).alias("place"), (F.col("before") < nearest).alias("near"))
 
 
 def matched_model_rows(listed: DataFrame, bronze: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -56,17 +71,32 @@ def matched_model_rows(listed: DataFrame, bronze: DataFrame, least: float = SIMI
 
     known = described(models(bronze), "known-models")
     unknown = described(models(listed).join(known, KEY, "left_anti"), "unknown-models")
-    counts = stored(known.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("models")), "piece-counts")
-
-    left, right = _rarest(unknown, counts, least).alias("u"), _rarest(known, counts, least).alias("k")
-    alike = F.size("u.pieces").between(F.size("k.pieces") * least, F.size("k.pieces") / least)
-    met = left.join(right, (F.col("u.company_key") == F.col("k.company_key")) & (F.col("u.piece") == F.col("k.piece")) & alike)
-    common = F.size(F.array_intersect("u.pieces", "k.pieces"))
-    share = common / (F.size("u.pieces") + F.size("k.pieces") - common)
-    pairs = met.select("u.company_key", "u.model_key", F.col("k.model_key").alias("matched_model_key"), share.alias("similarity"))
+    in_bronze = known.select(F.explode("pieces").alias("piece"), F.lit(1).alias("n"))
+    held = in_bronze.unionByName(unknown.select(F.explode("pieces").alias("piece"), F.lit(0).alias("n")))
+    counts = held.groupBy("piece").agg(F.sum("n").alias("models"))
+    ranks = with_dense_id(counts, "rank", ["models", "piece"]).select("piece", F.col("rank").cast("int").alias("rank"))
+
+    # Two names never need to meet by a piece that is near in neither, so known ones stand in one of two
+    # groups, and an unknown one looks into the second by its near pieces alone.
+    left = _first_pieces(_ranked(unknown, ranks), least)
+    groups = F.when(F.col("near"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    left = left.withColumn("group", F.explode(groups)).drop("near").alias("u")
+    right = _first_pieces(_ranked(known, ranks).join(known.select("id", "model_key"), "id"), least)
+    right = right.withColumnRenamed("near", "group").alias("k")
+    same = [F.col(f"u.{c}") == F.col(f"k.{c}") for c in ("company_key", "rank", "group")]
+
+    # Most pairs are told apart by whole numbers, before their pieces are compared one by one.
+    both = F.col("u.size") + F.col("k.size")
+    needed = both * (least / (1 + least)) - 1e-9
+    left_over = F.least(F.col("u.size") - F.col("u.place"), F.col("k.size") - F.col("k.place")) + 1
+    differing = sum((F.bit_count(F.col(f"u.bits{i}").bitwiseXOR(F.col(f"k.bits{i}"))) for i in range(WORDS)), F.lit(0))
+    common = F.size(F.array_intersect("u.ranks", "k.ranks"))
+    # The pieces stand in the condition once and last: a term used twice would be worked out for every pair first.
+    met = left.join(right, reduce(and_, [*same, left_over >= needed, both - differing >= 2 * needed, common >= needed]))
+    pairs = met.select("u.id", F.col("k.model_key").alias("matched_model_key"), (common / (both - common)).alias("similarity"))
     best = F.max(F.struct("similarity", "matched_model_key")).alias("best")
-    found = pairs.where(F.col("similarity") >= least).groupBy(*KEY).agg(best)
-    return unknown.join(found, KEY, "left").select(*KEY, "best.matched_model_key", "best.similarity")
+    found = pairs.groupBy("id").agg(best)
+    return unknown.join(found, "id", "left").select(*KEY, "best.matched_model_key", "best.similarity")
 
 
 def match_unknown_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from chargegrid.plans.renames import match_unknown_models, matched_model_rows
+from chargegrid.plans.renames import _first_pieces, match_unknown_models, matched_model_rows
 
 
 def pieces(name):
@@ -51,6 +51,12 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark):
     assert matched_model_rows(frames[0], frames[1].limit(0)).where("similarity IS NOT NULL").count() == 0
 
 
+def test_names_of_one_length_meet_by_few_pieces(spark):
+    """Of 20 pieces, similar names share 15 if they are equally long, and 12 if one is longer."""
+    rows = _first_pieces(spark.createDataFrame([(list(range(20)),)], "ranks array<int>"), 0.6).collect()
+    assert [(r["rank"], r["place"], r["near"]) for r in rows] == [(i, i + 1, i < 6) for i in range(9)]
+
+
 def test_given_tables(spark, odd):
     rows = match_unknown_models(spark, odd).collect()
     assert len(rows) == len({(r.company_key, r.model_key) for r in rows})
